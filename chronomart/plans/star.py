@@ -75,9 +75,14 @@ class StarSchema:
         self.publish = publish
         self.months = months
         self._memo: dict[str, DataFrame] = {}
+        self.preload: Callable[[str], DataFrame | None] = lambda name: None
 
     def _model(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
+            stored = self.preload(name)
+            if stored is not None:
+                self._memo[name] = stored
+                return stored
             df = build()
             if name in STAGES:
                 df = self.materialize(name, df)

@@ -66,14 +66,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+_RUN_ID = uuid.uuid4().hex[:12]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return it read back.
 
-    A reliable checkpoint survives lost executors, fixes keys that depend on row order, and keeps
-    the logical plan of later stages small.
+    The stored copy survives lost executors, fixes values that depend on row order (such as
+    positions after a sort), and keeps the logical plans of later stages small. Parquet keeps the
+    copy columnar and compressed, and it is written in a single pass.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/chronomart-{_RUN_ID}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_id() -> str:

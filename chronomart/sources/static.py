@@ -52,8 +52,17 @@ def _conform_name(name: str) -> str:
     return name.replace(" & ", " and ").replace("St. ", "Saint ").replace("’", "'")
 
 
+_COUNTRY_ROWS: list[tuple[str, str, str, str]] = []
+
+
 def country_rows(spark: SparkSession) -> list[tuple[str, str, str, str]]:
     """ISO 3166-1 codes as shipped with the JVM's locale data, with English names."""
+    if not _COUNTRY_ROWS:
+        _COUNTRY_ROWS.extend(_read_country_rows(spark))
+    return list(_COUNTRY_ROWS)
+
+
+def _read_country_rows(spark: SparkSession) -> list[tuple[str, str, str, str]]:
     locale = spark.sparkContext._jvm.java.util.Locale
     english = locale.ENGLISH
     rows = []
