@@ -36,7 +36,7 @@ def month_ends_between(anchor: DataFrame, months: int, anchor_col: str = "anchor
         anchor.where(F.col(anchor_col).isNotNull())
         .select(
             F.explode(
-                F.sequence(F.trunc(F.date_add(lo, 1), "month"), F.trunc(hi, "month"),
+                F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"),
                            F.expr("INTERVAL 1 MONTH"))
             ).alias("__month")
         )

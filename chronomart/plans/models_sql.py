@@ -196,7 +196,11 @@ _FACTS = """fact_domains AS (
     LEFT JOIN dim_product_specs s
       ON s.domain_package_size = d.domain_package_size AND s.is_temp_domains = d.is_temp_domains)"""
 
-_MONTHS = f"""anchor AS (
+def _months(months: int) -> str:
+    return _MONTHS_TEMPLATE.replace("INTERVAL 24 MONTH", f"INTERVAL {months} MONTH")
+
+
+_MONTHS_TEMPLATE = f"""anchor AS (
     SELECT GREATEST(MAX(starts_at), MAX(ends_at)) AS anchor_dt
     FROM fact_domains WHERE ends_at <> {OPEN}),
 month_ends AS (
@@ -210,6 +214,8 @@ snapshot_months AS (
                                  - INTERVAL 1 DAY AS DATE)
       AND m.month_end_dt <= CAST(date_trunc('month', a.anchor_dt) - INTERVAL 1 DAY AS DATE))"""
 
+_MONTHS = _months(24)
+
 _CUBE_KEYS = """cube_groups AS (
     SELECT m.snapshot_dt, b.customer_history_sk, v.customer_sk, v.address_country_code,
            v.customer_plan, v.customer_payment_type,
@@ -319,3 +325,68 @@ FROM cube_groups g
 LEFT JOIN dim_countries c ON g.address_country_code = c.country_iso_code_2_digits"""
 
 SNAPSHOT_METRICS_SQL = _with(*_DOMAIN_CHAIN, _MONTHS, _CUBE_KEYS) + _METRICS
+
+
+_CUBE = _with(*_DOMAIN_CHAIN, _MONTHS, _CUBE_KEYS)
+
+CUBE_METRICS_BY_PLAN_SQL = _CUBE + """
+SELECT snapshot_dt, COALESCE(customer_plan, 'Unknown') AS customer_plan,
+       COALESCE(customer_payment_type, 'Unknown') AS customer_payment_type,
+       COUNT(DISTINCT customer_sk) AS customers_count,
+       CAST(SUM(CASE WHEN is_temp_domains = 0 THEN unique_domains_count END) AS BIGINT) AS domains_count,
+       CAST(SUM(CASE WHEN is_temp_domains = 0 THEN full_subpage_total_count END) AS BIGINT)
+           AS subpages_total
+FROM cube_groups
+GROUP BY ALL"""
+
+CUBE_METRICS_BY_COUNTRY_SQL = _CUBE + """
+SELECT g.snapshot_dt,
+       CASE WHEN g.customer_history_sk IS NULL THEN 'Unknown'
+            ELSE COALESCE(c.country_name, 'Unknown') END AS customer_country_name,
+       COUNT(DISTINCT g.customer_sk) AS customers_count,
+       CAST(SUM(CASE WHEN g.is_temp_domains = 0 THEN g.unique_domains_count END) AS BIGINT) AS domains_count,
+       CAST(SUM(CASE WHEN g.is_temp_domains = 0 THEN g.full_subpage_total_count END) AS BIGINT)
+           AS subpages_total
+FROM cube_groups g
+LEFT JOIN dim_countries c ON g.address_country_code = c.country_iso_code_2_digits
+GROUP BY ALL"""
+
+ATTRIBUTION_COVERAGE_SQL = _CUBE + """
+SELECT snapshot_dt,
+       CAST(COALESCE(SUM(unique_domains_count) FILTER (WHERE customer_sk IS NOT NULL), 0) AS BIGINT)
+           AS attributed_domains,
+       CAST(COALESCE(SUM(unique_domains_count) FILTER (WHERE customer_sk IS NULL), 0) AS BIGINT)
+           AS unattributed_domains,
+       CASE WHEN SUM(unique_domains_count) > 0
+            THEN COALESCE(SUM(unique_domains_count) FILTER (WHERE customer_sk IS NULL), 0)::DOUBLE
+                 / SUM(unique_domains_count) END AS unattributed_share
+FROM cube_groups
+GROUP BY snapshot_dt"""
+
+SNAPSHOT_METRICS_12_MONTHS_SQL = _with(*_DOMAIN_CHAIN, _months(12), _CUBE_KEYS) + _METRICS
+
+CUSTOMER_CANCELLATIONS_BY_MONTH_SQL = _with(
+    _CUSTOMERS_CREATED, _PROFILE_STATES, _CUSTOMER_VERSIONS
+) + f"""SELECT CAST(date_trunc('month', dw_valid_to) AS DATE) AS month_start_dt,
+       COUNT(DISTINCT customer_id) AS canceled_customers
+FROM customer_versions
+WHERE is_current = 1 AND dw_valid_to <> {OPEN}
+GROUP BY 1"""
+
+TEMP_DOMAIN_PLAN_VIOLATIONS_SQL = _with(_PROFILE_STATES, _OWNERSHIP, _DOMAINS_HISTORY) + """
+SELECT d.domain_id, d.domain_group_id, d.dw_valid_from, o.customer_id, p.customer_plan
+FROM stg_domains_history d
+JOIN stg_customers_domain_groups_bridge o
+  ON o.domain_group_id = d.domain_group_id
+ AND o.dw_valid_from <= d.dw_valid_from AND d.dw_valid_from < o.dw_valid_to
+JOIN profile_states p
+  ON p.customer_id = o.customer_id
+ AND p.dw_valid_from <= d.dw_valid_from AND d.dw_valid_from < p.dw_valid_to
+WHERE d.is_temp_domains = 1 AND p.customer_plan <> 'Free Premium'"""
+
+CUSTOMER_PROFILE_AS_OF_2024_SQL = _with(
+    _CUSTOMERS_CREATED, _PROFILE_STATES, _CUSTOMER_VERSIONS, _CUSTOMERS_HISTORY
+) + """SELECT customer_id, customer_sk, customer_country_name, customer_plan, customer_payment_type,
+       dw_valid_from AS starts_at, dw_valid_to AS ends_at, DATE '2024-01-01' AS as_of_dt
+FROM int_customers_history
+WHERE dw_valid_from <= DATE '2024-01-01' AND DATE '2024-01-01' < dw_valid_to"""
