@@ -56,34 +56,36 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, exact distinct non-NULL values, and min / max written as text."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__row_count")]
-    for i, f in enumerate(fields):
+    """Per column: rows, NULLs, exact distinct non-NULL values, and min / max written as text.
+
+    Each column is profiled from its own value-frequency aggregate: the Parquet scan reads that one
+    column, the map side combines repeated values, and only distinct values are shuffled. (Several
+    exact distinct counts in one aggregate would instead copy every row once per column.)
+    """
+    profiles = []
+    for f in df.schema.fields:
         c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"__nn_{i}"),
-            F.countDistinct(c).alias(f"__nd_{i}"),
-            _as_text(F.min(c), f.dataType).alias(f"__min_{i}"),
-            _as_text(F.max(c), f.dataType).alias(f"__max_{i}"),
-        ]
-    summary = df.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.col("__row_count").cast("long").alias("row_count"),
-                    (F.col("__row_count") - F.col(f"__nn_{i}")).cast("long").alias("null_count"),
-                    F.col(f"__nd_{i}").cast("long").alias("distinct_count"),
-                    F.col(f"__min_{i}").alias("min_value"),
-                    F.col(f"__max_{i}").alias("max_value"),
-                )
-                for i, f in enumerate(fields)
-            ]
+        freq = df.select(c).groupBy(c).agg(F.count(F.lit(1)).alias(_N))
+        profiles.append(
+            freq.agg(
+                F.sum(_N).cast("long").alias("row_count"),
+                F.coalesce(F.sum(F.when(c.isNull(), F.col(_N))), F.lit(0)).cast("long").alias("null_count"),
+                F.count(c).cast("long").alias("distinct_count"),
+                _as_text(F.min(c), f.dataType).alias("min_value"),
+                _as_text(F.max(c), f.dataType).alias("max_value"),
+            ).select(F.lit(f.name).alias("column_name"), "*")
         )
-    ).alias("p")
-    return summary.select(per_column).select("p.*")
+    out = profiles[0]
+    for p in profiles[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "column_name",
+        F.coalesce(F.col("row_count"), F.lit(0).cast("long")).alias("row_count"),
+        "null_count",
+        "distinct_count",
+        "min_value",
+        "max_value",
+    )
 
 
 def version_steps(
