@@ -269,3 +269,60 @@ SELECT m.snapshot_dt,
 FROM h JOIN m ON m.snapshot_dt BETWEEN h.dw_valid_from AND h.dw_valid_to
 WHERE h.is_temp_domains = 0 AND h.full_subpage_count IS NOT NULL
 GROUP BY 1, 2"""
+
+SCAN_DOMAIN_VERSIONS_SQL = "SELECT * FROM domain_versions"
+
+PLAN_CONFORMANCE_SQL = """
+SELECT customer_plan AS raw_plan,
+       CASE WHEN customer_plan IN ('Freemium', 'Trial', 'Free Premium') THEN 'Free Premium'
+            WHEN customer_plan IS NULL THEN 'Unknown' ELSE customer_plan END AS customer_plan,
+       COUNT(*) AS rows
+FROM aspnet_profile
+GROUP BY customer_plan"""
+
+PAYMENT_FILL_SQL = """
+SELECT customer_plan,
+       COALESCE(customer_payment_type,
+                CASE WHEN customer_plan = 'Free Premium' THEN 'N/A' ELSE 'Unknown' END)
+           AS customer_payment_type,
+       COUNT(*) AS rows
+FROM (SELECT CASE WHEN customer_plan IN ('Freemium', 'Trial', 'Free Premium') THEN 'Free Premium'
+                  WHEN customer_plan IS NULL THEN 'Unknown' ELSE customer_plan END AS customer_plan,
+             customer_payment_type
+      FROM aspnet_profile) p
+GROUP BY 1, 2"""
+
+PACKAGE_SIZE_BANDS_SQL = """
+SELECT CASE WHEN full_subpage_count <= 500 THEN 'S' WHEN full_subpage_count <= 5000 THEN 'M'
+            WHEN full_subpage_count > 5000 THEN 'L' END AS domain_package_size,
+       COUNT(*) AS rows, MIN(full_subpage_count) AS min_count, MAX(full_subpage_count) AS max_count
+FROM domain_versions
+GROUP BY 1"""
+
+DOMAIN_GROUP_SPANS_SQL = f"""
+SELECT domain_group_id, MIN(dw_valid_from) AS first_dt, MAX(dw_valid_to) AS last_dt
+FROM {_DOMAINS_HISTORY} h
+GROUP BY domain_group_id"""
+
+CUSTOMER_KEYS_SQL = """
+SELECT customer_id, customer_created_ts, dw_valid_from, dw_valid_to,
+       ROW_NUMBER() OVER (ORDER BY dw_valid_from ASC NULLS LAST, customer_created_ts ASC NULLS LAST,
+                                   customer_id ASC NULLS LAST) AS customer_sk
+FROM (SELECT user_id AS customer_id, MIN(user_create_time) AS customer_created_ts,
+             MIN(dw_valid_from) AS dw_valid_from, MAX(dw_valid_to) AS dw_valid_to
+      FROM aspnet_membership GROUP BY user_id) c"""
+
+DOMAIN_KEYS_SQL = f"""
+SELECT domain_id, MIN(dw_valid_from) AS first_dt,
+       ROW_NUMBER() OVER (ORDER BY MIN(dw_valid_from) ASC NULLS LAST, domain_id ASC NULLS LAST) AS domain_sk
+FROM {_DOMAINS_HISTORY} h
+GROUP BY domain_id"""
+
+CURRENT_DOMAIN_STATES_SQL = f"""
+SELECT *, CASE WHEN ROW_NUMBER() OVER (PARTITION BY domain_id
+                                       ORDER BY dw_valid_to DESC, dw_valid_from DESC,
+                                                domain_group_id ASC NULLS LAST,
+                                                is_temp_domains ASC NULLS LAST,
+                                                full_subpage_count ASC NULLS LAST) = 1
+               THEN 1 ELSE 0 END AS is_current
+FROM {_DOMAINS_HISTORY} h"""
