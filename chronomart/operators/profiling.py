@@ -96,10 +96,13 @@ def version_steps(
     Versions are ordered by start, then end, within the key.
     """
     versions = df.dropDuplicates().where(F.col(key).isNotNull())
+    # The remaining columns only break ties (tied versions share their end), which makes the order
+    # total so that range partitioning can split any large group of versions.
+    rest = [F.col(c).asc_nulls_last() for c in versions.columns if c not in (key, start, end)]
     return with_neighbours(
         versions,
         [key],
-        [F.col(start).asc_nulls_last(), F.col(end).asc_nulls_last()],
+        [F.col(start).asc_nulls_last(), F.col(end).asc_nulls_last(), *rest],
         [end],
     )
 

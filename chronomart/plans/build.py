@@ -23,7 +23,6 @@ import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import types as T
 
 from chronomart.plans import mart, semantic
@@ -83,6 +82,7 @@ class Build:
         )
         self.star.preload = self._preload
         self._versions: dict[str, str] = {}
+        self.report: list[tuple[str, str, int, int]] = []
 
     # progress markers
     def _marker(self, name: str) -> str:
@@ -212,21 +212,3 @@ def star_schema_entry(spark: SparkSession, source_dir: str, root: str | None = N
     root = root or default_root(spark, source_dir)
     run_full_build(spark, read_sources(spark, source_dir), root)
     return semantic.snapshot_metrics(TableStore(spark, root).read("cube_customers_snapshots_last_24m"))
-
-
-def build_report_columns() -> list[str]:
-    return [f.name for f in REPORT_SCHEMA.fields]
-
-
-__all__ = [
-    "Build",
-    "MART_TABLES",
-    "build_resume",
-    "cube_rebuild",
-    "default_root",
-    "full_build",
-    "rebuild_cube",
-    "run_full_build",
-    "star_schema_entry",
-]
-

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import uuid
+from urllib.parse import urlparse
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins by the measured size of each side
@@ -67,6 +71,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 _RUN_ID = uuid.uuid4().hex[:12]
+_RUN_FOLDERS: set[str] = set()
+
+
+def _remove_run_folders() -> None:
+    """Remove the lineage-cut folders this process created (and nothing else) when it exits."""
+    sc = SparkContext._active_spark_context
+    for folder in _RUN_FOLDERS:
+        try:
+            if sc is not None:
+                path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+            elif urlparse(folder).scheme in ("", "file"):
+                shutil.rmtree(urlparse(folder).path, ignore_errors=True)
+        except Exception:
+            pass
+
+
+atexit.register(_remove_run_folders)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -74,10 +96,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     The stored copy survives lost executors, fixes values that depend on row order (such as
     positions after a sort), and keeps the logical plans of later stages small. Parquet keeps the
-    copy columnar and compressed, and it is written in a single pass.
+    copy columnar and compressed, and it is written in a single pass. The folder of this process
+    is removed when the process exits.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/chronomart-{_RUN_ID}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark).rstrip('/')}/chronomart-{_RUN_ID}"
+    _RUN_FOLDERS.add(folder)
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
