@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.conform import band, ended_date, ended_flag, open_end_to_null
 from chronomart.functions.intervals import intersect_end, intersect_start
-from chronomart.operators.keys import first_seen_key, surrogate_key
+from chronomart.operators.keys import surrogate_key
 from chronomart.operators.temporal import flag_preferred, latest_with_ties
 
 
@@ -132,17 +132,22 @@ def int_customers_domain_groups_history_bridge(
         intersect_start(F.col("o_from"), F.col("h_from"), F.col("first_dt")).alias("dw_valid_from"),
         intersect_end(F.col("o_to"), F.col("h_to"), F.col("last_dt")).alias("dw_valid_to"),
     )
-    pair_keys = first_seen_key(
-        links, ["domain_group_id", "customer_id"], "dw_valid_from", "domain_group_history_sk"
+    # One aggregate per (group, customer) pair gives its first link start (for the pair key) and
+    # its current link: latest end, then highest customer version key.
+    per_pair = links.groupBy("domain_group_id", "customer_id").agg(
+        F.min("dw_valid_from").alias("first_seen"),
+        F.max(F.struct("dw_valid_to", "customer_history_sk")).alias("current_link"),
+    )
+    pair_keys = surrogate_key(
+        per_pair, _asc("first_seen", "domain_group_id", "customer_id"), "domain_group_history_sk"
     ).drop("first_seen")
     keyed = links.join(pair_keys, ["domain_group_id", "customer_id"])
-    flagged = flag_preferred(
-        keyed,
-        ["domain_group_id", "customer_id"],
-        [F.col("dw_valid_to"), F.col("customer_history_sk")],
-        ["customer_history_sk"],
+    flagged = keyed.withColumn(
         "is_current",
-    )
+        F.when(
+            F.col("customer_history_sk") == F.col("current_link")["customer_history_sk"], 1
+        ).otherwise(0),
+    ).drop("current_link")
     numbered = surrogate_key(
         flagged,
         _asc("dw_valid_from", "customer_id", "domain_group_id", "customer_history_sk"),
@@ -192,31 +197,44 @@ def int_domains(
     flags read the state's own end, not the clipped one.
     """
     d = domains_history
-    domain_keys = first_seen_key(d, ["domain_id"], "dw_valid_from", "domain_sk").drop("first_seen")
-    groups = group_keys.select("domain_group_id", "domain_group_sk")
-    keyed = d.join(domain_keys, "domain_id").join(groups, "domain_group_id", "left")
     count = F.col("full_subpage_count")
-    flagged = flag_preferred(
-        keyed,
-        ["domain_id"],
-        [
+    # One aggregate per domain gives both the first start (for the domain key) and the current
+    # state: latest end, then latest start, then smallest group, flag and count (NULLs last).
+    best = F.max(
+        F.struct(
             F.col("dw_valid_to"),
             F.col("dw_valid_from"),
             -F.col("domain_group_id"),
             -F.col("is_temp_domains"),
             count.isNotNull(),
             -count,
-        ],
-        ["domain_group_id", "is_temp_domains", "full_subpage_count"],
-        "is_current",
-    ).select(
+            F.col("domain_group_id").alias("group_id"),
+            F.col("is_temp_domains").alias("temp"),
+            count.alias("subpages"),
+        )
+    )
+    per_domain = d.groupBy("domain_id").agg(
+        F.min("dw_valid_from").alias("first_seen"), best.alias("current_state")
+    )
+    domain_keys = surrogate_key(
+        per_domain, _asc("first_seen", "domain_id"), "domain_sk"
+    ).select("domain_id", "domain_sk", "current_state")
+    groups = group_keys.select("domain_group_id", "domain_group_sk")
+    keyed = d.join(domain_keys, "domain_id").join(groups, "domain_group_id", "left")
+    state = F.col("current_state")
+    is_current = (
+        (F.col("domain_group_id") == state["group_id"])
+        & (F.col("is_temp_domains") == state["temp"])
+        & count.eqNullSafe(state["subpages"])
+    )
+    flagged = keyed.select(
         "domain_id",
         "domain_group_id",
         "is_temp_domains",
         "full_subpage_count",
         "domain_sk",
         "domain_group_sk",
-        "is_current",
+        F.when(is_current, 1).otherwise(0).alias("is_current"),
         F.col("dw_valid_from").alias("d_from"),
         F.col("dw_valid_to").alias("d_to"),
     )
