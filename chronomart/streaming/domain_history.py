@@ -1,15 +1,17 @@
 """Maintain the collapsed domain state history while domain version rows arrive as a stream.
 
 Each micro-batch is pre-aggregated to one row per distinct state (earliest start, latest end)
-and appended under a folder named by its batch id. The maintained history is the aggregate of all
+and appended under a new folder named by its batch id. The maintained history is the aggregate of all
 batch outputs. Minimum and maximum are idempotent and order-free, so the result does not depend on
 how rows are split into batches, on their order, on late rows, or on repeated rows, and a batch
-replayed after a restart rewrites nothing. Progress lives in the query's checkpoint location; no
+replayed after a restart changes nothing. Progress lives in the query's checkpoint location; no
 streaming state grows with the history, and every batch costs time in proportion to its own size.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,16 +24,14 @@ STATE_COLUMNS = ["domain_id", "domain_group_id", "is_temp_domains", "full_subpag
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batches/batch={batch_id:012d}"
+    return f"{root.rstrip('/')}/batches/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = _batch_dir(root, batch_id)
-        fs = FileSystem(batch.sparkSession, root)
-        if fs.exists(f"{target}/_SUCCESS"):
-            return  # this batch was written before a restart; its rows are already counted
-        stg_domains_history(batch).write.mode("overwrite").parquet(target)
+        # Every attempt writes a folder of its own and nothing is overwritten. A batch replayed
+        # after a restart may be stored twice, which the min / max merge absorbs.
+        stg_domains_history(batch).write.mode("errorifexists").parquet(_batch_dir(root, batch_id))
 
     return write
 
@@ -70,7 +70,11 @@ def read_domain_history(spark: SparkSession, root: str) -> DataFrame:
     batches = f"{root.rstrip('/')}/batches"
     if not FileSystem(spark, root).exists(batches):
         return spark.createDataFrame([], SOURCE_SCHEMAS["domain_versions"])
-    stored = spark.read.schema(SOURCE_SCHEMAS["domain_versions"]).parquet(batches)
+    stored = (
+        spark.read.schema(SOURCE_SCHEMAS["domain_versions"])
+        .option("recursiveFileLookup", "true")
+        .parquet(batches)
+    )
     return stg_domains_history(stored.select(*SOURCE_SCHEMAS["domain_versions"].fieldNames()))
 
 
