@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.session import cut_lineage, shuffle_partitions
+from chronomart.session import cut_lineage
 
 _POS = "__sk_pos"
 _PART = "__sk_part"
@@ -40,9 +40,11 @@ def surrogate_key(
     Rows tied on the whole order get consecutive numbers in an unspecified order; pass an order
     that is total when the numbering must be reproducible.
     """
-    n = partitions or shuffle_partitions(df.sparkSession)
+    # Without an explicit count, adaptive execution may merge adjacent range partitions, which
+    # keeps the global order and avoids many tiny partitions for small inputs.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     positioned = cut_lineage(
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn(_POS, F.monotonically_increasing_id())
     )

@@ -31,6 +31,8 @@ from chronomart.sources.reader import Sources, read_sources
 from chronomart.sources.sinks import FileSystem, TableStore, publish_view
 
 KINDS = dict(OUTPUTS)
+# Tables written partitioned, so that filters on these columns skip whole folders.
+PARTITIONING = {"cube_customers_snapshots_last_24m": ["snapshot_dt"]}
 MART_TABLES = [name for name, kind in OUTPUTS if kind == "table"]
 
 REPORT_SCHEMA = T.StructType(
@@ -118,7 +120,7 @@ class Build:
     def _publish(self, name: str, df: DataFrame) -> DataFrame:
         if KINDS[name] == "view":
             return publish_view(df, name)
-        version = self.tables.write_version(name, df)
+        version = self.tables.write_version(name, df, PARTITIONING.get(name))
         self._versions[name] = version
         return publish_view(self.tables.read_version(name, version), name)
 
@@ -193,7 +195,8 @@ def rebuild_cube(spark: SparkSession, root: str, months: int = 24) -> DataFrame:
         tables.read("dim_product_specs"),
         months,
     )
-    return tables.write("cube_customers_snapshots_last_24m", cube)
+    name = "cube_customers_snapshots_last_24m"
+    return tables.write(name, cube, PARTITIONING.get(name))
 
 
 def cube_rebuild(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 
@@ -90,26 +91,33 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _commits(self, name: str) -> list[dict]:
+        folder = f"{self.table_dir(name)}/{_COMMITS}"
+        names = [c for c in self.fs.list_names(folder) if not c.startswith(".")]
+        return [json.loads(self.fs.read_text(f"{folder}/{c}")) for c in names]
+
     def current_version(self, name: str) -> str | None:
-        commits = [c for c in self.fs.list_names(f"{self.table_dir(name)}/{_COMMITS}")
-                   if not c.startswith(".")]
-        if not commits:
-            return None
-        return json.loads(self.fs.read_text(f"{self.table_dir(name)}/{_COMMITS}/{commits[-1]}"))[
-            "version"
-        ]
+        commits = self._commits(name)
+        return commits[-1]["version"] if commits else None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read_version(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table_dir(name)}/{version}")
+        """Read one committed version with the schema recorded at commit time."""
+        schema = next(
+            (c.get("schema") for c in self._commits(name) if c["version"] == version), None
+        )
+        reader = self.spark.read
+        if schema:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
+        return reader.parquet(f"{self.table_dir(name)}/{version}")
 
     def read(self, name: str) -> DataFrame:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.table_dir(name)}/{version}")
+        return self.read_version(name, version)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return the stored table."""
@@ -126,6 +134,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name)}/{version}")
         self.fs.create_new(
-            f"{self.table_dir(name)}/{_COMMITS}/{token}", json.dumps({"version": version})
+            f"{self.table_dir(name)}/{_COMMITS}/{token}",
+            json.dumps({"version": version, "schema": df.schema.json()}),
         )
         return version
