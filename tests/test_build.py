@@ -98,3 +98,15 @@ def test_table_store_keeps_the_old_version_until_commit(spark, tmp_path):
     assert store.current_version("t") == v1 and store.read("t").count() == 3
     store.write("t", spark.range(5))
     assert store.read("t").count() == 5
+
+
+def test_build_on_odd_rows_matches_sql(spark, odd_dir, duck_odd, tmp_path):
+    from chronomart.plans import models_sql
+    from tests.conftest import assert_same_rows
+
+    root = str(tmp_path / "mart")
+    metrics = B.star_schema_entry(spark, odd_dir, root=root)
+    assert_same_rows(metrics, duck_odd, models_sql.SNAPSHOT_METRICS_SQL)
+    cube = TableStore(spark, root).read("cube_customers_snapshots_last_24m")
+    assert dict(cube.dtypes)["snapshot_dt"] == "date"
+    assert_same_rows(cube, duck_odd, models_sql.SNAPSHOT_CUBE_SQL)
