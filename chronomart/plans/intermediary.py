@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from chronomart.functions.conform import band, ended_date, ended_flag, open_end_to_null
 from chronomart.functions.intervals import intersect_end, intersect_start
 from chronomart.operators.keys import surrogate_key
-from chronomart.operators.temporal import flag_preferred, latest_with_ties
+from chronomart.operators.temporal import (
+    flag_preferred,
+    join_point_in_time,
+    join_starts_within,
+    latest_with_ties,
+)
 
 
 def _asc(*names: str):
@@ -111,17 +116,11 @@ def int_customers_domain_groups_history_bridge(
     g = group_keys.select(
         F.col("domain_group_id").alias("g_group_id"), "domain_group_sk", "first_dt", "last_dt"
     )
-    oh = o.join(
-        h,
-        (o["o_customer_id"] == h["customer_id"])
-        & (h["h_from"] >= o["o_from"])
-        & (h["h_from"] < o["o_to"]),
+    oh = join_starts_within(
+        o, h, [("o_customer_id", "customer_id")], o["o_from"], o["o_to"], h["h_from"]
     )
-    ohg = oh.join(
-        g,
-        (oh["domain_group_id"] == g["g_group_id"])
-        & (g["first_dt"] >= oh["o_from"])
-        & (g["first_dt"] < oh["o_to"]),
+    ohg = join_starts_within(
+        oh, g, [("domain_group_id", "g_group_id")], oh["o_from"], oh["o_to"], g["first_dt"]
     )
     links = ohg.select(
         "customer_history_sk",
@@ -244,12 +243,8 @@ def int_domains(
         F.col("dw_valid_from").alias("b_from"),
         F.col("dw_valid_to").alias("b_to"),
     )
-    attributed = flagged.join(
-        b,
-        (flagged["domain_group_id"] == b["b_group_id"])
-        & (flagged["d_from"] >= b["b_from"])
-        & (flagged["d_from"] < b["b_to"]),
-        "left",
+    attributed = join_point_in_time(
+        flagged, b, [("domain_group_id", "b_group_id")], flagged["d_from"], b["b_from"], b["b_to"]
     ).select(
         "domain_group_history_sk",
         "domain_sk",
