@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronomart.functions.conform import FREE_PLAN, band
+from chronomart.functions.conform import FREE_PLAN, OPEN_END, band
 from chronomart.functions.dates import trailing_month_bounds
+from chronomart.operators.sequence import with_neighbours
 from chronomart.operators.snapshots import activity_anchor
 from chronomart.operators.temporal import join_starts_within, valid_at
 from chronomart.plans import mart, semantic, staging
@@ -250,3 +251,44 @@ def mart_integrity_checks(spark: SparkSession, source_dir: str, root: str | None
         star.snapshot_metrics_last_24m,
     )
 
+
+
+def customer_plan_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan changes between consecutive versions of a customer, per month of the change.
+
+    Versions of a customer are ordered by start, then version key; a change is a version whose
+    plan differs from the previous version's. One row per (month of the new version's start,
+    previous plan, new plan) with the number of changes and of distinct customers.
+    """
+    history = star_schema(spark, source_dir).dim_customers_history
+    stepped = with_neighbours(
+        history.select("customer_id", "customer_history_sk", "customer_plan", "starts_at"),
+        ["customer_id"],
+        [F.col("starts_at").asc_nulls_last(), F.col("customer_history_sk").asc_nulls_last()],
+        ["customer_plan"],
+    )
+    changes = stepped.where(
+        F.col("has_previous") & ~F.col("customer_plan").eqNullSafe(F.col("previous_customer_plan"))
+    )
+    return changes.groupBy(
+        F.trunc("starts_at", "month").alias("month_start_dt"),
+        F.col("previous_customer_plan").alias("from_plan"),
+        F.col("customer_plan").alias("to_plan"),
+    ).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.countDistinct("customer_id").alias("customers"),
+    )
+
+
+def domains_deleted_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Domains whose current state closed, per month of the closing date, split by temporary flag."""
+    history = staging.stg_domains_history(read_source(spark, source_dir, "domain_versions"))
+    last = history.groupBy("domain_id").agg(
+        F.max("dw_valid_to").alias("last_dt"),
+        F.max(F.when(F.col("is_temp_domains") == 1, 1).otherwise(0)).alias("ever_temporary"),
+    )
+    return (
+        last.where(F.col("last_dt") != F.lit(OPEN_END))
+        .groupBy(F.trunc("last_dt", "month").alias("month_start_dt"), "ever_temporary")
+        .agg(F.count(F.lit(1)).alias("deleted_domains"))
+    )

@@ -390,3 +390,26 @@ CUSTOMER_PROFILE_AS_OF_2024_SQL = _with(
        dw_valid_from AS starts_at, dw_valid_to AS ends_at, DATE '2024-01-01' AS as_of_dt
 FROM int_customers_history
 WHERE dw_valid_from <= DATE '2024-01-01' AND DATE '2024-01-01' < dw_valid_to"""
+
+CUSTOMER_PLAN_TRANSITIONS_SQL = _with(
+    _CUSTOMERS_CREATED, _PROFILE_STATES, _CUSTOMER_VERSIONS
+) + """, steps AS (
+    SELECT customer_id, customer_plan, dw_valid_from,
+           LAG(customer_plan) OVER w AS previous_plan, ROW_NUMBER() OVER w AS rn
+    FROM customer_versions
+    WINDOW w AS (PARTITION BY customer_id ORDER BY dw_valid_from, customer_history_sk))
+SELECT CAST(date_trunc('month', dw_valid_from) AS DATE) AS month_start_dt,
+       previous_plan AS from_plan, customer_plan AS to_plan,
+       COUNT(*) AS changes, COUNT(DISTINCT customer_id) AS customers
+FROM steps
+WHERE rn > 1 AND previous_plan IS DISTINCT FROM customer_plan
+GROUP BY 1, 2, 3"""
+
+DOMAINS_DELETED_BY_MONTH_SQL = _with(_DOMAINS_HISTORY) + f"""SELECT
+       CAST(date_trunc('month', last_dt) AS DATE) AS month_start_dt, ever_temporary,
+       COUNT(*) AS deleted_domains
+FROM (SELECT domain_id, MAX(dw_valid_to) AS last_dt,
+             MAX(CASE WHEN is_temp_domains = 1 THEN 1 ELSE 0 END) AS ever_temporary
+      FROM stg_domains_history GROUP BY domain_id) d
+WHERE last_dt <> {OPEN}
+GROUP BY 1, 2"""

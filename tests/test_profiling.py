@@ -39,6 +39,8 @@ SOURCE_CASES = [
     (analysis.cube_metrics_by_country, mq.CUBE_METRICS_BY_COUNTRY_SQL),
     (analysis.attribution_coverage_by_month, mq.ATTRIBUTION_COVERAGE_SQL),
     (analysis.snapshot_metrics_window, mq.SNAPSHOT_METRICS_12_MONTHS_SQL),
+    (analysis.customer_plan_transitions, mq.CUSTOMER_PLAN_TRANSITIONS_SQL),
+    (analysis.domains_deleted_by_month, mq.DOMAINS_DELETED_BY_MONTH_SQL),
 ]
 IDS = [fn.__name__ for fn, _ in SOURCE_CASES]
 
