@@ -100,6 +100,11 @@ class TableStore:
         commits = self._commits(name)
         return commits[-1]["version"] if commits else None
 
+    def current_meta(self, name: str) -> dict | None:
+        """The metadata recorded with the current version, if any."""
+        commits = self._commits(name)
+        return commits[-1].get("meta") if commits else None
+
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
@@ -124,7 +129,11 @@ class TableStore:
         return self.read_version(name, self.write_version(name, df, partition_by))
 
     def write_version(
-        self, name: str, df: DataFrame, partition_by: list[str] | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        meta: dict | None = None,
     ) -> str:
         """Write ``df`` as the new current version of ``name``; return the version folder."""
         token = _sortable_token()
@@ -135,6 +144,6 @@ class TableStore:
         writer.parquet(f"{self.table_dir(name)}/{version}")
         self.fs.create_new(
             f"{self.table_dir(name)}/{_COMMITS}/{token}",
-            json.dumps({"version": version, "schema": df.schema.json()}),
+            json.dumps({"version": version, "schema": df.schema.json(), "meta": meta}),
         )
         return version

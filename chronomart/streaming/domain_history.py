@@ -4,7 +4,8 @@ Each micro-batch is pre-aggregated to one row per distinct state (earliest start
 and appended under a new folder named by its batch id. The maintained history is the aggregate of all
 batch outputs. Minimum and maximum are idempotent and order-free, so the result does not depend on
 how rows are split into batches, on their order, on late rows, or on repeated rows, and a batch
-replayed after a restart changes nothing. Progress lives in the query's checkpoint location; no
+replayed after a restart changes nothing. Compaction folds finished batches into one stored
+version that records the batches it covers, so reads stay cheap as batches accumulate. Progress lives in the query's checkpoint location; no
 streaming state grows with the history, and every batch costs time in proportion to its own size.
 """
 
@@ -18,9 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.plans.staging import stg_domains_history
 from chronomart.sources.schemas import SOURCE_SCHEMAS
-from chronomart.sources.sinks import FileSystem
+from chronomart.sources.sinks import FileSystem, TableStore
 
 STATE_COLUMNS = ["domain_id", "domain_group_id", "is_temp_domains", "full_subpage_count"]
+COMPACTED = "domain_history"
+# Compact once this many finished batches are not yet covered by the compacted version.
+COMPACT_AFTER_BATCHES = 16
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -65,17 +69,53 @@ def start_domain_history_stream(
     return writer.start()
 
 
-def read_domain_history(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained history: one row per distinct state with its earliest start and latest end."""
+def _batch_folders(spark: SparkSession, root: str) -> list[str]:
+    """Batch folders whose write finished (Spark's commit left its _SUCCESS marker)."""
     batches = f"{root.rstrip('/')}/batches"
-    if not FileSystem(spark, root).exists(batches):
-        return spark.createDataFrame([], SOURCE_SCHEMAS["domain_versions"])
-    stored = (
-        spark.read.schema(SOURCE_SCHEMAS["domain_versions"])
-        .option("recursiveFileLookup", "true")
-        .parquet(batches)
-    )
-    return stg_domains_history(stored.select(*SOURCE_SCHEMAS["domain_versions"].fieldNames()))
+    fs = FileSystem(spark, root)
+    return [
+        name
+        for name in fs.list_names(batches)
+        if name.startswith("batch-") and fs.exists(f"{batches}/{name}/_SUCCESS")
+    ]
+
+
+def read_domain_history(spark: SparkSession, root: str) -> DataFrame:
+    """The maintained history: one row per distinct state with its earliest start and latest end.
+
+    Reads the latest compacted version (if any) and the batch folders it does not cover.
+    """
+    schema = SOURCE_SCHEMAS["domain_versions"]
+    store = TableStore(spark, f"{root.rstrip('/')}/compacted")
+    meta = store.current_meta(COMPACTED) if store.exists(COMPACTED) else None
+    covered = set(meta["batches"]) if meta else set()
+    fresh = [
+        f"{root.rstrip('/')}/batches/{name}"
+        for name in _batch_folders(spark, root)
+        if name not in covered
+    ]
+    parts = [store.read(COMPACTED)] if meta is not None else []
+    if fresh:
+        parts.append(spark.read.schema(schema).parquet(*fresh))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    stored = parts[0]
+    for part in parts[1:]:
+        stored = stored.unionByName(part)
+    return stg_domains_history(stored.select(*schema.fieldNames()))
+
+
+def compact_domain_history(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the compacted version and all finished batches into a new compacted version.
+
+    The new version records which batch folders it covers, so later reads skip them; nothing is
+    deleted. Returns the compacted history.
+    """
+    covered = _batch_folders(spark, root)
+    merged = read_domain_history(spark, root)
+    store = TableStore(spark, f"{root.rstrip('/')}/compacted")
+    version = store.write_version(COMPACTED, merged, meta={"batches": covered})
+    return store.read_version(COMPACTED, version)
 
 
 def domain_history_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -94,6 +134,10 @@ def domain_history_stream(spark: SparkSession, source_dir: str, root: str | None
         f"{root}/_checkpoint",
     )
     query.awaitTermination()
+    meta = TableStore(spark, f"{root}/compacted").current_meta(COMPACTED)
+    covered = set(meta["batches"]) if meta else set()
+    if len(set(_batch_folders(spark, root)) - covered) >= COMPACT_AFTER_BATCHES:
+        compact_domain_history(spark, root)
     return read_domain_history(spark, root).select(
         *STATE_COLUMNS, F.col("dw_valid_from"), F.col("dw_valid_to")
     )

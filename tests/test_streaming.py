@@ -47,3 +47,27 @@ def test_split_late_and_restarted_stream(spark, odd_dir, tmp_path):
     # Running again with nothing new changes nothing.
     start_domain_history_stream(spark, str(arrivals), root, checkpoint).awaitTermination()
     assert as_counter(read_domain_history(spark, root)) == expected
+
+
+def test_compaction_keeps_the_history(spark, odd_dir, tmp_path):
+    from chronomart.streaming.domain_history import compact_domain_history
+
+    versions = read_source(spark, odd_dir, "domain_versions")
+    expected = as_counter(stg_domains_history(versions))
+    incoming = tmp_path / "arrivals"
+    parts = versions.withColumn("__part", F.pmod(F.xxhash64("domain_id", "dw_valid_to"), F.lit(4)))
+    for i in range(4):
+        parts.where(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(str(incoming / f"p{i}"))
+    arrivals = tmp_path / "files"
+    arrivals.mkdir()
+    root, checkpoint = str(tmp_path / "history"), str(tmp_path / "checkpoint")
+    for i in (0, 1):
+        (arrivals / f"p{i}.parquet").write_bytes(next((incoming / f"p{i}").glob("*.parquet")).read_bytes())
+    start_domain_history_stream(spark, str(arrivals), root, checkpoint, files_per_batch=1).awaitTermination()
+    compact_domain_history(spark, root)
+    for i in (2, 3):
+        (arrivals / f"p{i}.parquet").write_bytes(next((incoming / f"p{i}").glob("*.parquet")).read_bytes())
+    start_domain_history_stream(spark, str(arrivals), root, checkpoint, files_per_batch=1).awaitTermination()
+    assert as_counter(read_domain_history(spark, root)) == expected
+    assert as_counter(compact_domain_history(spark, root)) == expected
+    assert as_counter(read_domain_history(spark, root)) == expected
