@@ -75,3 +75,32 @@ def test_cube_plan_has_no_python_or_cartesian_step(spark, small_dir):
     plan = star_schema(spark, small_dir).cube_customers_snapshots_last_24m._jdf.queryExecution().executedPlan().toString()
     for slow in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert slow not in plan
+
+
+def test_models_do_not_depend_on_row_order_or_partitions(spark, odd_dir):
+    from collections import Counter
+
+    from chronomart.plans.star import StarSchema
+    from chronomart.sources.reader import Sources, read_sources
+
+    def outputs(sources):
+        star = StarSchema(spark, sources)
+        return {
+            name: Counter(tuple(r) for r in star.get(name).collect())
+            for name in ("int_customers_history", "int_domains", "cube_customers_snapshots_last_24m")
+        }
+
+    plain = outputs(read_sources(spark, odd_dir))
+    src = read_sources(spark, odd_dir)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        shuffled = Sources(
+            membership=src.membership.repartition(5),
+            profile=src.profile.repartition(7),
+            domain_group=src.domain_group.repartition(2),
+            domain_versions=src.domain_versions.repartition(9),
+        )
+        assert outputs(shuffled) == plain
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
