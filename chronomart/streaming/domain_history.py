@@ -76,7 +76,7 @@ def _batch_folders(spark: SparkSession, root: str) -> list[str]:
     return [
         name
         for name in fs.list_names(batches)
-        if name.startswith("batch-") and fs.exists(f"{batches}/{name}/_SUCCESS")
+        if not name.startswith(("_", ".")) and fs.exists(f"{batches}/{name}/_SUCCESS")
     ]
 
 
