@@ -43,9 +43,10 @@ OUTPUTS: list[tuple[str, str]] = [
     ("snapshot_metrics_last_24m", "view"),
 ]
 
-# Intermediate results that several models read; they are materialised once.
-STAGES = ("stg_domains_history", "domain_group_keys", "int_customers_history",
-          "int_customers_domain_groups_history_bridge", "int_domains")
+# Intermediate results that several models read; they are materialised once. Models that end in
+# a surrogate key (group keys, the history bridge, the domain states) are not listed: the key
+# operator already stores their rows, and what follows it is a narrow join with a broadcast.
+STAGES = ("stg_domains_history", "int_customers_history")
 
 
 def checkpointing(name: str, df: DataFrame) -> DataFrame:
