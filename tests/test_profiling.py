@@ -84,3 +84,36 @@ def test_mart_integrity_checks_pass_on_a_build(spark, tiny_dir, tmp_path):
         "domain_history_sk_gapless": 0,
         "metric_sizes_add_up": 0,
     }
+
+
+def test_mart_checks_count_planted_violations(spark):
+    import datetime as dt
+
+    from chronomart.plans.analysis import mart_checks
+
+    day = dt.date(2024, 1, 31)
+    # Made-up mart rows for the test, one planted violation per law.
+    history = spark.createDataFrame(
+        [(1, 10, 1), (2, 10, 1), (4, 11, 1)],  # key 3 missing; customer 10 has two current rows
+        "customer_history_sk long, customer_id long, is_current int",
+    )
+    bridge = spark.createDataFrame([(1, 5), (1, 5), (2, 6)], "customer_sk long, domain_group_sk long")
+    facts = spark.createDataFrame(
+        [(1, None, 100), (2, 1, 200), (3, None, None)],
+        "domain_history_sk long, product_specs_sk long, full_subpage_count long",
+    )
+    cube = spark.createDataFrame([(day, "S")], "snapshot_dt date, domain_package_size string")
+    metrics = spark.createDataFrame(
+        [(day, 5, 1, 1, None)],
+        "snapshot_dt date, unique_domains_count long, unique_domains_s_package_count long, "
+        "unique_domains_m_package_count long, unique_domains_l_package_count long",
+    )
+    got = dict(mart_checks(history, bridge, facts, cube, metrics).collect())
+    assert got == {
+        "customer_history_sk_gapless": 1,
+        "one_current_per_customer": 1,
+        "bridge_pair_unique": 2,
+        "fact_spec_key": 1,
+        "domain_history_sk_gapless": 0,
+        "metric_sizes_add_up": 1,
+    }
