@@ -292,3 +292,31 @@ def domains_deleted_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(F.trunc("last_dt", "month").alias("month_start_dt"), "ever_temporary")
         .agg(F.count(F.lit(1)).alias("deleted_domains"))
     )
+
+
+def customer_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each customer version after the first, which attributes differ from the previous one.
+
+    Versions of a customer are ordered by start, then version key. Flags are 1 when the plan,
+    payment type or country name differs (NULL-safely) from the previous version.
+    """
+    history = star_schema(spark, source_dir).dim_customers_history
+    attrs = ["customer_plan", "customer_payment_type", "customer_country_name"]
+    stepped = with_neighbours(
+        history.select("customer_id", "customer_history_sk", "starts_at", *attrs),
+        ["customer_id"],
+        [F.col("starts_at").asc_nulls_last(), F.col("customer_history_sk").asc_nulls_last()],
+        attrs,
+    )
+
+    def changed(c: str):
+        return F.when(F.col(c).eqNullSafe(F.col(f"previous_{c}")), 0).otherwise(1)
+
+    return stepped.where(F.col("has_previous")).select(
+        "customer_id",
+        "customer_history_sk",
+        "starts_at",
+        changed("customer_plan").alias("plan_changed"),
+        changed("customer_payment_type").alias("payment_changed"),
+        changed("customer_country_name").alias("country_changed"),
+    )

@@ -413,3 +413,18 @@ FROM (SELECT domain_id, MAX(dw_valid_to) AS last_dt,
       FROM stg_domains_history GROUP BY domain_id) d
 WHERE last_dt <> {OPEN}
 GROUP BY 1, 2"""
+
+CUSTOMER_VERSION_CHANGES_SQL = _with(
+    _CUSTOMERS_CREATED, _PROFILE_STATES, _CUSTOMER_VERSIONS, _CUSTOMERS_HISTORY
+) + """, steps AS (
+    SELECT *, LAG(customer_plan) OVER w AS p_plan, LAG(customer_payment_type) OVER w AS p_pay,
+              LAG(customer_country_name) OVER w AS p_country, ROW_NUMBER() OVER w AS rn
+    FROM int_customers_history
+    WINDOW w AS (PARTITION BY customer_id ORDER BY dw_valid_from, customer_history_sk))
+SELECT customer_id, customer_history_sk, dw_valid_from AS starts_at,
+       CASE WHEN customer_plan IS NOT DISTINCT FROM p_plan THEN 0 ELSE 1 END AS plan_changed,
+       CASE WHEN customer_payment_type IS NOT DISTINCT FROM p_pay THEN 0 ELSE 1 END AS payment_changed,
+       CASE WHEN customer_country_name IS NOT DISTINCT FROM p_country THEN 0 ELSE 1 END
+           AS country_changed
+FROM steps
+WHERE rn > 1"""

@@ -41,6 +41,7 @@ SOURCE_CASES = [
     (analysis.snapshot_metrics_window, mq.SNAPSHOT_METRICS_12_MONTHS_SQL),
     (analysis.customer_plan_transitions, mq.CUSTOMER_PLAN_TRANSITIONS_SQL),
     (analysis.domains_deleted_by_month, mq.DOMAINS_DELETED_BY_MONTH_SQL),
+    (analysis.customer_version_changes, mq.CUSTOMER_VERSION_CHANGES_SQL),
 ]
 IDS = [fn.__name__ for fn, _ in SOURCE_CASES]
 
