@@ -182,3 +182,16 @@ def test_empty_sources_keep_schemas(spark):
     for name in ("fact_domains", "dim_customers", "cube_customers_snapshots_last_24m",
                  "snapshot_metrics_last_24m"):
         assert star.get(name).count() == 0
+
+
+def test_second_owner_of_a_reassigned_group_gets_no_link(spark):
+    # The group's first domain appears under owner 1; owner 2 takes the group over later.
+    star = StarSchema(spark, make_sources(
+        spark,
+        membership=[(1, None, d(1, 1), OPEN), (2, None, d(1, 1), OPEN)],
+        profile=[(1, "DE", "Premium", "Card", d(1, 1), OPEN),
+                 (2, "FR", "Premium", "Card", d(3, 1), OPEN)],
+        domain_group=[(10, 1, d(1, 1), d(3, 1)), (10, 2, d(3, 1), OPEN)],
+        domain_versions=[(100, 10, 0, 10, d(2, 1), OPEN)],
+    ))
+    assert rows(star.int_customers_domain_groups_history_bridge, "customer_id") == [(1,)]
