@@ -195,3 +195,8 @@ def test_second_owner_of_a_reassigned_group_gets_no_link(spark):
         domain_versions=[(100, 10, 0, 10, d(2, 1), OPEN)],
     ))
     assert rows(star.int_customers_domain_groups_history_bridge, "customer_id") == [(1,)]
+
+
+def test_zero_month_window_has_one_month_end(spark):
+    star = StarSchema(spark, make_sources(spark, **GOLDEN), months=0)
+    assert rows(star.snapshot_metrics_last_24m, "*") == [(d(5, 31), 1, 1, None, None, 1)]
