@@ -1,9 +1,10 @@
 """The star schema as a graph of models over one set of sources.
 
-``StarSchema`` builds each model once, in dependency order, on first use. Keyed intermediate
-models are read by several later models; they pass through ``materialize`` (a reliable checkpoint
-by default, a written stage table in a build) so that their keys are computed once, later stages
-start from stored rows, and the logical plans stay small.
+``StarSchema`` builds each model once, in dependency order, on first use. Intermediate models
+that several later models read are stored once: aggregate stages pass through ``materialize`` (a
+Parquet lineage cut by default, a stage table in a build), and models ending in a surrogate key
+reuse the rows the key operator stored. Keys are therefore computed once, later models start from
+stored rows, and the logical plans stay small.
 """
 
 from __future__ import annotations
