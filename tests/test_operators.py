@@ -104,3 +104,19 @@ def test_models_do_not_depend_on_row_order_or_partitions(spark, odd_dir):
         assert outputs(shuffled) == plain
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_neighbours_with_a_key_holding_a_third_of_rows(spark):
+    # Key 0 holds a third of the rows; the others are small. How such a key is split across tasks
+    # is covered by the surrogate key test above, which positions are built on.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("t"),
+        (F.col("id") % 7).alias("v"),
+    )
+    got = with_neighbours(df, ["k"], [F.col("t").asc()], ["v"])
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("v").over(w).alias("p"))
+    assert sorted(map(tuple, got.select("k", "t", "previous_v").collect()), key=str) == sorted(
+        map(tuple, want.collect()), key=str
+    )
