@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         result = domain_history.domain_history_stream(spark, args.source_dir, root=args.root)
     else:
         result = _named_job(args.job)(spark, args.source_dir)
-    result.show(args.show, truncate=False)
+    result.orderBy(*result.columns[:1]).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":
