@@ -17,31 +17,33 @@ from pyspark.sql import functions as F
 from chronomart.session import cut_lineage
 
 _BINS = 20
-_WORDS = F.filter(F.split("text", r"\s+"), lambda w: w != "")
+_FEATURES = 6
 
 
 def _share(characters: str) -> Column:
     return F.regexp_count("text", F.lit(characters)) / F.greatest(F.length("text"), F.lit(1))
 
 
-# Each is between 0 and 1 and falls into one of equally wide bins.
-FEATURES = {
-    "distinct_words": F.sqrt(F.size(F.array_distinct("words")) / F.greatest(F.size("words"), F.lit(1))),
-    "repeated_neighbours": F.sqrt(
-        F.size(F.filter("words", lambda w, i: (i > 0) & (w == F.get("words", i - 1))))
-        / F.greatest(F.size("words"), F.lit(1))
-    ),
-    "capitals": _share("[A-Z]"),
-    "marks": F.sqrt(_share("[!|#*=<>{}_~^]")),
-    "digits": F.sqrt(_share("[0-9]")),
-    "length": F.least(F.log10(F.length("text") + 1) / 8, F.lit(1.0)),
-}
+def text_features() -> list[Column]:
+    """Features of ``text`` and its ``words``, each between 0 and 1."""
+    count = F.greatest(F.size("words"), F.lit(1))
+    same_as_last = F.filter("words", lambda w, i: (i > 0) & (w == F.get("words", i - 1)))
+    return [
+        F.sqrt(F.size(F.array_distinct("words")) / count),
+        F.sqrt(F.size(same_as_last) / count),
+        _share("[A-Z]"),
+        F.sqrt(_share("[!|#*=<>{}_~^]")),
+        F.sqrt(_share("[0-9]")),
+        F.least(F.log10(F.length("text") + 1) / 8, F.lit(1.0)),
+    ]
 
 
 def text_bins(docs: DataFrame) -> DataFrame:
     """``docs`` with the array ``bins`` in place of ``text``: one bin number for each feature."""
-    texts = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("words", _WORDS)
-    bins = [F.least((value * _BINS).cast("int"), F.lit(_BINS - 1)) for value in FEATURES.values()]
+    texts = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn(
+        "words", F.filter(F.split("text", r"\s+"), lambda w: w != "")
+    )
+    bins = [F.least((value * _BINS).cast("int"), F.lit(_BINS - 1)) for value in text_features()]
     return texts.withColumn("bins", F.array(*bins)).drop("text", "words")
 
 
@@ -52,8 +54,8 @@ def bin_weights(labelled: DataFrame) -> list[list[float]]:
         .groupBy("feature", "bin").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
         .collect()
     )
-    weights = [[0.0] * _BINS for _ in FEATURES]
-    for feature in range(len(FEATURES)):
+    weights = [[0.0] * _BINS for _ in range(_FEATURES)]
+    for feature in range(_FEATURES):
         rows = [r for r in counted if r["feature"] == feature]
         good, bad = (1 + sum(r[side] for r in rows) for side in ("good", "bad"))
         for r in rows:
