@@ -165,12 +165,21 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                names=["doc_id", "start", "size"])
 
     rows: list[tuple] = []
+    bucket: list[tuple] = []
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if len(rows) >= _SORTED_TOGETHER and row[0] != rows[-1][0]:
-                yield flush(rows)
-                rows = []
-            rows.append(row)
+            if bucket and row[0] != bucket[0][0]:
+                # A string alone in its bucket shares no window with another one, nor, short as it is
+                # around its anchor, with itself.
+                if len(bucket) > 1:
+                    rows += bucket
+                bucket = []
+                if len(rows) >= _SORTED_TOGETHER:
+                    yield flush(rows)
+                    rows = []
+            bucket.append(row)
+    if len(bucket) > 1:
+        rows += bucket
     if rows:
         yield flush(rows)
 

@@ -16,20 +16,10 @@ import numpy as np
 _END = 0
 
 
-def _insert(old: np.ndarray, at: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """``old`` with ``values`` placed at the positions ``at`` of the result."""
-    new = np.empty(len(old) + len(at), old.dtype)
-    kept = np.ones(len(new), dtype=bool)
-    kept[at] = False
-    new[kept] = old
-    new[at] = values
-    return new
-
-
 def suffix_order(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each suffix in sorted order: its string, its length, its common prefix with the one before.
 
-    Empty suffixes are included; strings may be equal, empty and of any bytes. Memory is about 20
+    Empty suffixes are included; strings may be equal, empty and of any bytes. Memory is about 30
     bytes for each byte of the strings.
     """
     count = len(strings)
@@ -37,6 +27,8 @@ def suffix_order(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
     ends = np.cumsum(lengths)
     found, codes = np.unique(np.frombuffer(b"".join(strings), np.uint8), return_inverse=True)
     symbols = (codes + 1).astype(np.uint8 if len(found) < 255 else np.int16)
+    longest = int(lengths.max(initial=0))
+    small = np.uint8 if longest < 256 else np.int32
 
     def symbol(of: np.ndarray, size: int) -> np.ndarray:
         """What stands before the last ``size`` bytes of the strings ``of``."""
@@ -46,39 +38,46 @@ def suffix_order(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
         return out
 
     owner = np.arange(count, dtype=np.int32)
-    length = np.zeros(count, np.int32)
-    common = np.zeros(count, np.int32)
+    length = np.zeros(count, small)
+    common = np.zeros(count, small)
     before = symbol(owner, 0)
-    last = np.flatnonzero(before != _END)
-    size = 0
-    while len(last):
-        size += 1
+    newest = before != _END
+    for size in range(1, longest + 1):
+        # The transform in order of its symbols tells the order of the suffixes one symbol longer.
         order = np.argsort(before, kind="stable")
         finished = int(np.count_nonzero(before == _END))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        places = rank[last] - finished + count
-        by_place = np.argsort(places)
-        last, places = last[by_place], places[by_place]
-        of = owner[last]
+        fresh = newest[order]
+        rank = np.flatnonzero(fresh)
+        of = owner[order[rank]]
 
         # A suffix shares with the one before it the symbol just inserted, and what follows it.
-        changed = np.union1d(rank[last], rank[last] + 1)
-        changed = changed[changed < len(order)]
+        # That changes for the new suffixes and for those right after one.
+        after = rank[rank < len(order) - 1] + 1
+        changed = np.concatenate([rank, after[~fresh[after]]])
         row, previous = order[changed], order[changed - 1]
-        same = (changed > finished) & (before[row] == before[previous])
-        padded = np.append(common, 0)
-        shared = np.zeros(len(changed), np.int32)
-        if same.any():
+        same = np.flatnonzero((changed > finished) & (before[row] == before[previous]))
+        same = same[np.argsort(previous[same])]
+        shared = np.zeros(len(changed), small)
+        if len(same):
             spans = np.column_stack([previous[same] + 1, row[same] + 1]).ravel()
-            shared[same] = np.minimum.reduceat(padded, spans)[::2] + 1
+            shared[same] = np.minimum.reduceat(np.append(common, small(0)), spans)[::2] + 1
+
+        places, total = rank - finished + count, len(owner) + len(rank)
+        newest = np.zeros(total, dtype=bool)
+        newest[places] = True
+        kept = ~newest
+
+        def inserted(old: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+            new = np.empty(total, old.dtype)
+            new[kept] = old
+            new[places] = values
+            return new
 
-        owner = _insert(owner, places, of)
-        length = _insert(length, places, np.full(len(of), size, np.int32))
-        common = _insert(common, places, np.zeros(len(of), np.int32))
+        owner, length, common = inserted(owner, of), inserted(length, size), inserted(common, 0)
         common[changed - finished + count] = shared
-        before = _insert(before, places, symbol(of, size))
-        last = places[before[places] != _END]
+        preceding = symbol(of, size)
+        before = inserted(before, preceding)
+        newest[places] = preceding != _END
     return owner, length, common
 
 
