@@ -31,6 +31,8 @@ from chronomart.session import cut_lineage
 # Shingles are counted in a table of this many cells, whatever the size of the corpus.
 CELL_BITS = 20
 _SLICES = 16
+# Size of the bitmap of documents that are in a candidate pair.
+_CELLS = 1 << 24
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 SETS = "doc_id long, n int, key_a long, key_b long, low_0 long, low_1 long, low_2 long, members binary"
@@ -118,7 +120,10 @@ def boundary(counts: np.ndarray, percent: int) -> int:
 
 
 def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """The keys under which each set meets all similar ones: ``doc_id``, ``n``, ``keys``."""
+    """The keys under which each set meets all similar ones: ``doc_id``, ``n``, ``keys``.
+
+    Single shingles come first, from the rarest on; keys of pairs are negative.
+    """
     light = boundary(counts, percent)
     # Rough classes of frequency are enough to order by, and make the broadcast table small.
     ranks = sets.sparkSession.sparkContext.broadcast(np.log2(counts + 1.0).astype(np.uint8))
@@ -131,12 +136,12 @@ def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFra
                 s = data[a:b].view(np.uint32)
                 order = np.sort(ranks.value[s >> (32 - CELL_BITS)].astype(np.uint64) << np.uint64(32) | s)
                 found = [np.zeros(0, np.uint64)]
+                if 100 * len(s) >= percent * (light + 1):
+                    found.append(order[: _prefix(len(s), percent, 1)] & np.uint64(0xFFFFFFFF))
                 if len(s) <= light:
                     rare = order[: _prefix(len(s), percent, 2)]
                     i, j = np.triu_indices(len(rare), 1)
                     found.append(mix(rare[i] * _FACTORS[0] + rare[j]) | np.uint64(1 << 63))
-                if 100 * len(s) >= percent * (light + 1):
-                    found.append(order[: _prefix(len(s), percent, 1)] & np.uint64(0xFFFFFFFF))
                 out.append(np.concatenate(found).view(np.int64))
             ends = np.cumsum([0, *map(len, out)])
             values = np.concatenate(out) if out else np.zeros(0, np.int64)
@@ -148,8 +153,38 @@ def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFra
     return sets.select("doc_id", "n", "members").mapInArrow(keys, "doc_id long, n int, keys array<long>")
 
 
+def _involved(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``sets`` without most of those that are in none of the ``pairs``.
+
+    Leaves out what a bitmap of fixed size proves to be in no pair, so that only the rest has to be
+    shuffled. A crowded bitmap leaves out less, but never a set that is needed.
+    """
+
+    def cell(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(_CELLS)) + 1
+
+    cells = pairs.select(cell("x").alias("cell")).union(pairs.select(cell("y")))
+    maps = cells.groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
+    ).collect()
+    table = np.zeros(_CELLS // 8, np.uint8)
+    for row in maps:
+        part = np.frombuffer(bytes(row["bits"]), np.uint8)
+        table[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    bits = sets.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy() - 1
+            yield batch.select(["doc_id", "members"]).filter(pa.array(bits.value[at >> 3] >> (at & 7) & 1 == 1))
+
+    return sets.select("doc_id", "members", cell("doc_id").alias("cell")).mapInArrow(keep, "doc_id long, members binary")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (``x``, ``y``) whose sets are as similar as asked for."""
+    pairs = cut_lineage(pairs)
+    sets = _involved(sets, pairs)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,13 +233,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         candidate_keys(known, shingle_counts(known), percent)
         .join(classes.select("doc_id"), "doc_id")
         .join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("part"), F.explode("keys").alias("key"))
+        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("part"), F.posexplode("keys").alias("place", "key"))
+        # What is left of the set from this shingle on bounds what two sets share that first meet here.
+        .withColumn("left", F.when(F.col("key") < 0, F.col("n")).otherwise(F.col("n") - F.col("place")))
     )
     a, b = entries.alias("a"), entries.alias("b")
-    alike_in_size = (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
+    enough_left = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
     pairs = (
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-               & (F.col("a.part") != F.col("b.part")) & alike_in_size)
+               & (F.col("a.part") != F.col("b.part")) & enough_left)
         .select(F.col("a.doc_id").alias("x"), F.col("b.doc_id").alias("y")).distinct()
     )
     further = similar(pairs, known, percent)
