@@ -13,6 +13,7 @@ import heapq
 import math
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,17 +27,26 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Documents packed together; larger blocks balance hardly better and take longer.
 BLOCK_DOCUMENTS = 1_000
-# Words whose ids a worker remembers at a time (about 100 bytes each).
-REMEMBERED_WORDS = 400_000
+# Words whose ids a worker remembers at a time (about 200 bytes each).
+REMEMBERED_WORDS = 1_000_000
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """A word of letters and the punctuation after it, which the tokenizer keeps apart."""
+    letters = word.rstrip(".,;:!?")
+    if not letters.isalpha():
+        return (word,)
+    return letters.lower() if letters.isascii() else letters, word[len(letters) :]
+
+
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that never joins text across spaces or line ends.
+    """Token ids of whole texts for a lower-casing tokenizer that treats words apart from each other.
 
-    Such a tokenizer gives a word the same ids everywhere, so each word is encoded once and then
-    remembered. Ids are little-endian unsigned 32-bit numbers.
+    Such a tokenizer never joins text across spaces, line ends, or between letters and punctuation.
+    It gives a word the same ids everywhere, so each word is encoded once and then remembered. Ids
+    are little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, path: str) -> None:
@@ -50,9 +60,12 @@ class WordEncoder:
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {"": b""}
         known = self._known
-        new = list({word for of_text in words for word in of_text if word not in known})
-        for encoded, word in zip(self._tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
+        new = {word: _parts(word) for of_text in words for word in of_text if word not in known}
+        parts = list({part for of_word in new.values() for part in of_word if part not in known})
+        for encoded, part in zip(self._tokenizer.encode_batch_fast(parts, add_special_tokens=False), parts):
+            known[part] = array("I", encoded.ids).tobytes()
+        for word, of_word in new.items():
+            known[word] = b"".join(map(known.__getitem__, of_word))
         return [b"".join(map(known.__getitem__, of_text)) for of_text in words]
 
 
@@ -138,8 +151,8 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack the texts of ``docs`` (``doc_id``, ``text``) into sequences of at most ``tokens`` ids.
 
-    ``tokenizer`` is the path of a tokenizer file, readable on every executor, that treats words
-    apart from each other (see ``WordEncoder``). A document is its ids and then ``end_id``; an
+    ``tokenizer`` is the path of a tokenizer file, readable on every executor, that lower-cases
+    and treats words apart (see ``WordEncoder``). A document is its ids and then ``end_id``; an
     empty or null text is the end id alone. Rows that repeat a ``doc_id`` are packed each for
     itself. Returns a row for each piece: ``doc_id``, ``start`` and ``length`` (the ids of the
     document that it holds), ``ids_crc32`` (of those ids as little-endian 32-bit numbers),
