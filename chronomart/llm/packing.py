@@ -29,6 +29,7 @@ END_ID = 2
 BLOCK_DOCUMENTS = 1_000
 # Words whose ids a worker remembers at a time (about 200 bytes each).
 REMEMBERED_WORDS = 1_000_000
+_ENCODED_TOGETHER = 1_000
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -53,8 +54,21 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {"": b""}
 
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part. Encoding them in one text is faster, if it shows where each ends."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(ends) == len(parts):
+            joined = ids.tobytes()
+            return [joined[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        alone = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [array("I", encoded.ids).tobytes() for encoded in alone]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > REMEMBERED_WORDS:
@@ -62,8 +76,12 @@ class WordEncoder:
         known = self._known
         new = {word: _parts(word) for of_text in words for word in of_text if word not in known}
         parts = list({part for of_word in new.values() for part in of_word if part not in known})
-        for encoded, part in zip(self._tokenizer.encode_batch_fast(parts, add_special_tokens=False), parts):
-            known[part] = array("I", encoded.ids).tobytes()
+        plain = [part.isalpha() for part in parts]
+        for kind in (True, False):
+            chosen = [part for part, is_plain in zip(parts, plain) if is_plain == kind]
+            for first in range(0, len(chosen), _ENCODED_TOGETHER):
+                some = chosen[first : first + _ENCODED_TOGETHER]
+                known.update(zip(some, self._encode(some)))
         for word, of_word in new.items():
             known[word] = b"".join(map(known.__getitem__, of_word))
         return [b"".join(map(known.__getitem__, of_text)) for of_text in words]

@@ -33,6 +33,7 @@ from chronomart.session import cut_lineage
 WIDTH = 100
 GRAM = 32
 _SPAN = WIDTH - GRAM + 1
+_SIDE = (WIDTH - GRAM) // 2
 _POSITION = np.uint64((1 << 21) - 1)
 # Different pieces with one anchor up to which they are sorted together.
 GROUP_LIMIT = 5_000
@@ -54,9 +55,12 @@ def _parts(bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
 
 
 def _pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, size, anchor and digest of the pieces of ``data``, whose rows begin at ``starts``."""
+    """Start, size, place of the anchor in it, anchor and digest of the pieces of ``data``.
+
+    Its rows begin at ``starts``.
+    """
     if len(data) < WIDTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = gram_hashes(data, GRAM)
     keyed = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
     anchors = sliding_minimum(keyed, _SPAN) & _POSITION
@@ -74,7 +78,8 @@ def _pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     digest, end = size.astype(np.uint64), first + size
     for at in (first, first + GRAM, first + 2 * GRAM, end - GRAM, end - 2 * GRAM, end - 3 * GRAM):
         digest = mix(digest ^ hashes[at])
-    return first, size, hashes[anchors[first]].astype(np.uint32).view(np.int32), digest.view(np.int64)
+    anchor = anchors[first].astype(np.int64)
+    return first, size, anchor - first, hashes[anchor].astype(np.uint32).view(np.int32), digest.view(np.int64)
 
 
 def _runs(doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -96,12 +101,12 @@ def pieces(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             found = []
             for low, high, rows, starts in _parts(bounds):
-                at, size, anchor, digest = _pieces(data[low:high], starts - low)
+                at, size, place, anchor, digest = _pieces(data[low:high], starts - low)
                 row = rows[np.searchsorted(starts - low, at, "right") - 1]
-                found.append((ids[row], at + low - bounds[row], size, anchor, digest))
+                found.append((ids[row], at + low - bounds[row], size, place, anchor, digest))
             if not found:
                 continue
-            doc, start, size, anchor, digest = map(np.concatenate, zip(*found))
+            doc, start, size, place, anchor, digest = map(np.concatenate, zip(*found))
             order = np.lexsort([start, doc, digest])
             first = np.append(True, digest[order][1:] != digest[order][:-1])[: len(order)]
             lead = order[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(order) else order
@@ -114,31 +119,44 @@ def pieces(docs: DataFrame) -> DataFrame:
                 [pa.array(np.concatenate([doc[kept], spans[0]]), pa.int64()),
                  pa.array(np.concatenate([start[kept], spans[1]]).astype(np.int32)),
                  pa.array(np.concatenate([size[kept], spans[2]]).astype(np.int32)),
+                 pa.concat_arrays([pa.array(place[kept], pa.int8()), pa.nulls(none, pa.int8())]),
                  pa.concat_arrays([pa.array(anchor[kept], pa.int32()), pa.nulls(none, pa.int32())]),
                  pa.concat_arrays([pa.array(digest[kept], pa.int64()), pa.array(mix(spans[0].astype(np.uint64)).view(np.int64))])],
-                names=["doc_id", "start", "size", "anchor", "digest"],
+                names=["doc_id", "start", "size", "place", "anchor", "digest"],
             )
 
-    return docs.mapInArrow(find, f"{_SPANS}, anchor int, digest long")
+    return docs.mapInArrow(find, f"{_SPANS}, place tinyint, anchor int, digest long")
 
 
 def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the ``wanted`` pieces (``doc_id``, ``anchor``, ``start``, ``size``, ``shared``)."""
-    listed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size", "shared")).alias("pieces"))
+    """The bytes of the ``wanted`` pieces, in buckets that bring equal windows together.
+
+    A window reaches at least ``_SIDE`` bytes beyond its anchor to the left or else to the right, so
+    each piece gives up to two strings, and windows can only be equal where the anchor is followed
+    or preceded by the same bytes. This tells most anchors that are alike by chance.
+    """
+
+    def key(text: bytes) -> int:
+        return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
+
+    listed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "place", "shared")).alias("pieces"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text, found in zip(*(c.to_pylist() for c in batch.columns)):
                 for p in found:
-                    piece = text[p["start"] : p["start"] + p["size"]]
-                    if p["shared"] <= GROUP_LIMIT:
-                        rows.append((p["anchor"], doc, p["start"], piece))
+                    start, end = p["start"], p["start"] + p["size"]
+                    if p["shared"] > GROUP_LIMIT:
+                        for at in range(start, end - WIDTH + 1):
+                            rows.append((key(text[at : at + WIDTH]), doc, at, text[at : at + WIDTH]))
                         continue
-                    for i in range(len(piece) - WIDTH + 1):
-                        window = piece[i : i + WIDTH]
-                        key = int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little", signed=True)
-                        rows.append((key, doc, p["start"] + i, window))
+                    anchor = start + p["place"]
+                    if p["place"] >= _SIDE:
+                        rows.append((key(text[anchor - _SIDE : anchor + GRAM]), doc, start, text[start : anchor - _SIDE + WIDTH]))
+                    start = max(start, anchor - _SIDE + 1)
+                    if start + WIDTH <= end:
+                        rows.append((key(text[anchor : anchor - _SIDE + 1 + WIDTH]), doc, start, text[start:end]))
             columns = zip(*rows) if rows else [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -197,7 +215,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("anchor", "digest").orderBy("doc_id", "start")
     placed = cut_lineage(
         pieces(texts).withColumn("again", F.col("anchor").isNull() | (F.rank().over(same) > 1))
-        .select("doc_id", "start", "size", "anchor", "again")
+        .select("doc_id", "start", "size", "place", "anchor", "again")
     )
     firsts = placed.where("not again")
     shared = firsts.groupBy("anchor").agg(F.count("*").alias("shared")).where("shared > 1")
