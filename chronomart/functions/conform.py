@@ -109,6 +109,11 @@ def fill_unknown(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def audit_columns(df: DataFrame, build_ts: dt.datetime | None = None) -> DataFrame:
-    """Append ``dw_created_at`` and ``dw_updated_at`` set to the build time."""
+    """Append ``dw_created_at`` and ``dw_updated_at`` set to the build time.
+
+    A ``build_ts`` without a time zone is in UTC, wherever the driver runs.
+    """
+    if build_ts is not None and build_ts.tzinfo is None:
+        build_ts = build_ts.replace(tzinfo=dt.timezone.utc)
     ts = F.current_timestamp() if build_ts is None else F.lit(build_ts).cast("timestamp")
     return df.withColumn("dw_created_at", ts).withColumn("dw_updated_at", ts)

@@ -29,7 +29,7 @@ def load_summary(df: DataFrame, key: str, start: str = "dw_valid_from", end: str
     counted = row_multiplicity(df)
     n = F.col(_N)
     return counted.agg(
-        F.sum(n).cast("long").alias("row_count"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("row_count"),
         F.countDistinct(key).alias("distinct_keys"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), n)), F.lit(0)).cast("long").alias("null_key_rows"),
         F.coalesce(F.sum(F.when(F.col(start) > F.col(end), n)), F.lit(0)).cast("long").alias("inverted_rows"),

@@ -18,29 +18,22 @@ def activity_anchor(
 
 
 def snapshot_month_ends(
-    calendar: DataFrame,
     anchor: DataFrame,
     months: int = 24,
-    month_end_col: str = "month_end_dt",
     anchor_col: str = "anchor_dt",
 ) -> DataFrame:
-    """Calendar month ends from ``months`` months before the anchor's month to the month before.
+    """Month ends from ``months`` months before the anchor's month to the month before.
 
-    ``anchor`` is the one-row output of ``activity_anchor``; joining it is a broadcast of one row.
+    ``anchor`` is the one-row output of ``activity_anchor``. The dates are generated from it, so they
+    reach back as far as the facts do.
     The result has at most ``months + 1`` rows, which bounds every broadcast of it.
     """
     lo, hi = trailing_month_bounds(F.col(anchor_col), months)
-    bounds = anchor.where(F.col(anchor_col).isNotNull()).select(
-        F.col(anchor_col), lo.alias("__lo"), hi.alias("__hi")
-    )
+    every_month = F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("INTERVAL 1 MONTH"))
     return (
-        calendar.select(F.col(month_end_col).alias("snapshot_dt"))
-        .join(
-            F.broadcast(bounds),
-            (F.col("snapshot_dt") >= F.col("__lo")) & (F.col("snapshot_dt") <= F.col("__hi")),
-        )
-        .select("snapshot_dt", anchor_col)
-        .distinct()
+        anchor.where(F.col(anchor_col).isNotNull())
+        .select(anchor_col, F.explode(every_month).alias("__month"))
+        .select(F.last_day("__month").alias("snapshot_dt"), anchor_col)
     )
 
 

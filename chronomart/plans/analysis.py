@@ -27,7 +27,7 @@ DEFAULT_WINDOW_MONTHS = 12
 def snapshot_month_ends(spark: SparkSession, source_dir: str) -> DataFrame:
     """The month ends the snapshot cube reports on, with the anchor date they derive from."""
     star = star_schema(spark, source_dir)
-    return mart.snapshot_dates(star.fact_domains, star.dim_date)
+    return mart.snapshot_dates(star.fact_domains)
 
 
 def month_ends_between(anchor: DataFrame, months: int, anchor_col: str = "anchor_dt") -> DataFrame:

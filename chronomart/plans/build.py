@@ -21,6 +21,7 @@ import datetime as dt
 import hashlib
 import json
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,7 +55,8 @@ def default_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def build_token(build_ts: dt.datetime) -> str:
-    return build_ts.strftime("%Y%m%dT%H%M%S%fZ")
+    """A new name for a build, in the order in which builds start; a repeated timestamp gets another."""
+    return f"b{time.time_ns():020d}-{build_ts.strftime('%Y%m%dT%H%M%S%fZ')}"
 
 
 def now_utc() -> dt.datetime:
@@ -65,11 +67,11 @@ class Build:
     """One build of the star schema into ``root`` with a fixed build timestamp."""
 
     def __init__(self, spark: SparkSession, sources: Sources, root: str, build_ts: dt.datetime,
-                 months: int = 24):
+                 months: int = 24, token: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.build_ts = build_ts
-        self.token = build_token(build_ts)
+        self.token = token or build_token(build_ts)
         self.tables = TableStore(spark, self.root)
         self.stages = TableStore(spark, f"{self.root}/_stages/{self.token}")
         self.fs = FileSystem(spark, self.root)
@@ -147,12 +149,18 @@ class Build:
         return report
 
 
-def _unfinished_build(spark: SparkSession, root: str) -> dt.datetime | None:
+def _unfinished_build(spark: SparkSession, root: str) -> tuple[str, dt.datetime] | None:
+    """Name and timestamp of the latest build, if it was started and not finished.
+
+    Builds older than a finished one are never taken up again: that would mix the two.
+    """
     fs = FileSystem(spark, root)
     for token in reversed(fs.list_names(f"{root}/_builds")):
         folder = f"{root}/_builds/{token}"
-        if fs.exists(f"{folder}/_started") and not fs.exists(f"{folder}/_finished"):
-            return dt.datetime.fromisoformat(json.loads(fs.read_text(f"{folder}/_started"))["build_ts"])
+        if fs.exists(f"{folder}/_finished"):
+            return None
+        if fs.exists(f"{folder}/_started"):
+            return token, dt.datetime.fromisoformat(json.loads(fs.read_text(f"{folder}/_started"))["build_ts"])
     return None
 
 
@@ -175,12 +183,12 @@ def build_resume(spark: SparkSession, source_dir: str, root: str | None = None,
                  build_ts: dt.datetime | None = None) -> DataFrame:
     """Finish the latest unfinished build (or start one) so the outputs equal one whole build.
 
-    Without ``build_ts`` the timestamp recorded by the unfinished build is reused. Outputs that an
+    The timestamp recorded by the unfinished build is reused; a new build gets ``build_ts``. Outputs that an
     earlier attempt finished are kept (``rebuilt`` = 0); the others are built now.
     """
     root = root or default_root(spark, source_dir)
-    ts = build_ts or _unfinished_build(spark, root) or now_utc()
-    build = Build(spark, read_sources(spark, source_dir), root, ts)
+    token, ts = _unfinished_build(spark, root) or (None, build_ts or now_utc())
+    build = Build(spark, read_sources(spark, source_dir), root, ts, token=token)
     return spark.createDataFrame(build.run(), RESUME_SCHEMA)
 
 
@@ -188,7 +196,6 @@ def rebuild_cube(spark: SparkSession, root: str, months: int = 24) -> DataFrame:
     """Recompute the snapshot cube from the stored mart tables and replace only that table."""
     tables = TableStore(spark, root)
     cube = mart.cube_customers_snapshots(
-        tables.read("dim_date"),
         tables.read("fact_domains"),
         tables.read("dim_customers_domain_groups_history_bridge"),
         tables.read("dim_customers_history"),
@@ -203,7 +210,7 @@ def cube_rebuild(spark: SparkSession, source_dir: str, root: str | None = None)
     """Rebuild the cube of the build root of ``source_dir``, building the marts first if absent."""
     root = root or default_root(spark, source_dir)
     tables = TableStore(spark, root)
-    needed = ["dim_date", "fact_domains", "dim_customers_domain_groups_history_bridge",
+    needed = ["fact_domains", "dim_customers_domain_groups_history_bridge",
               "dim_customers_history", "dim_product_specs"]
     if not all(tables.exists(name) for name in needed):
         run_full_build(spark, read_sources(spark, source_dir), root)

@@ -176,13 +176,12 @@ CUBE_COLUMNS = [
 ]
 
 
-def snapshot_dates(facts: DataFrame, calendar: DataFrame, months: int = 24) -> DataFrame:
+def snapshot_dates(facts: DataFrame, months: int = 24) -> DataFrame:
     """Month ends the cube reports on, anchored on the latest activity of closed facts."""
-    return snapshot_month_ends(calendar, activity_anchor(facts), months)
+    return snapshot_month_ends(activity_anchor(facts), months)
 
 
 def cube_customers_snapshots(
-    calendar: DataFrame,
     facts: DataFrame,
     history_bridge: DataFrame,
     customers_history: DataFrame,
@@ -201,9 +200,13 @@ def cube_customers_snapshots(
     version, spec). Customer attributes and spec labels depend on those keys alone, so they are
     joined to the much smaller aggregate afterwards.
     """
-    dates = snapshot_dates(facts, calendar, months)
+    dates = snapshot_dates(facts, months)
     fact_cols = ["domain_group_history_sk", "domain_sk", "product_specs_sk", "full_subpage_count", "starts_at", "ends_at"]
-    f = facts.select(*fact_cols)
+    # Facts that end before the first month end or start after the last never reach the joins.
+    span = dates.agg(F.min("snapshot_dt").alias("__first"), F.max("snapshot_dt").alias("__last"))
+    f = facts.join(
+        F.broadcast(span), (F.col("ends_at") >= F.col("__first")) & (F.col("starts_at") <= F.col("__last"))
+    ).select(*fact_cols)
     links = history_bridge.select("domain_group_history_sk", "customer_history_sk")
     attributed = f.where(F.col("domain_group_history_sk") != F.lit(UNKNOWN_KEY)).join(
         links, "domain_group_history_sk", "left"

@@ -100,7 +100,7 @@ def live_facts_at_month_ends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each domain fact repeated for every snapshot month end it covers (both bounds included)."""
     star = star_schema(spark, source_dir)
     facts = star.fact_domains
-    dates = mart.snapshot_dates(facts, star.dim_date)
+    dates = mart.snapshot_dates(facts)
     return expand_to_snapshots(
         facts.select("domain_history_sk", "domain_sk", "domain_group_history_sk", "starts_at", "ends_at"),
         dates,

@@ -250,7 +250,6 @@ class StarSchema:
         return self._model(
             "cube_customers_snapshots_last_24m",
             lambda: mart.cube_customers_snapshots(
-                self.dim_date,
                 self.fact_domains,
                 self.dim_customers_domain_groups_history_bridge,
                 self.dim_customers_history,

@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins that follow each other on one key are split as well, at the price of another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     # Checkpoint files of this application are removed once their DataFrames are gone.
@@ -63,13 +65,6 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at ``spark.checkpoint.dir`` so ``DataFrame.checkpoint`` works."""
-    root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 _RUN_ID = uuid.uuid4().hex[:12]
 _RUN_FOLDERS: set[str] = set()
 
@@ -105,11 +100,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -1,8 +1,7 @@
 """Publishing outputs: session views, and tables replaced atomically under a root folder.
 
 Each table write lands in a fresh version folder; the version becomes current only when a small
-commit file naming it is created afterwards. File creation without overwrite is atomic on HDFS,
-object stores and POSIX file systems, so a reader either sees the old version or the new one,
+commit file naming it appears afterwards. That file is renamed into place once it is complete, so a reader either sees the old version or the new one,
 never a partly written table. Folders of versions that never got a commit file are invisible.
 Older versions are kept; remove them with your own retention policy.
 """
@@ -40,19 +39,25 @@ class FileSystem:
         return bool(self._fs.exists(self._path(p)))
 
     def create_new(self, p: str, text: str) -> bool:
-        """Create ``p`` with ``text``; False when it already exists (nothing is overwritten)."""
+        """Create ``p`` with ``text``; False when it already exists (nothing is overwritten).
+
+        The text is written under a hidden name and then renamed, so a stop in between leaves no
+        file of the name ``p``, and no reader ever sees one half-written.
+        """
         if self.exists(p):
             return False
-        try:
-            out = self._fs.create(self._path(p), False)
-        except Exception:
-            if self.exists(p):
-                return False
-            raise
+        folder, _, name = p.rpartition("/")
+        draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if self.exists(p) or not self._fs.rename(draft, self._path(p)):
+            self._fs.delete(draft, False)
+            if self.exists(p):
+                return False
+            raise OSError(f"could not create {p}")
         return True
 
     def read_text(self, p: str) -> str:

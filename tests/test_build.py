@@ -38,6 +38,34 @@ def test_audit_columns_carry_the_build_time(spark, reference_build):
     root, _ = reference_build
     stamps = TableStore(spark, root).read("fact_domains").select("dw_created_at", "dw_updated_at").distinct().collect()
     assert len(stamps) == 1 and stamps[0][0] == stamps[0][1]
+    written = stamps[0][0].astimezone(dt.timezone.utc).replace(tzinfo=None)
+    assert written == BUILD_TS
+
+
+def test_a_repeated_timestamp_rebuilds_everything(spark, tiny_dir, tmp_path):
+    root, sources = str(tmp_path / "mart"), read_sources(spark, tiny_dir)
+    B.run_full_build(spark, sources, root, BUILD_TS)
+    again = B.run_full_build(spark, sources, root, BUILD_TS)
+    assert all(rebuilt == 1 for *_, rebuilt in again.report)
+
+
+def test_only_the_latest_build_is_resumed(spark, tmp_path):
+    fs = B.FileSystem(spark, str(tmp_path))
+    stamp = '{"build_ts": "2025-01-02T03:04:05"}'
+    old, new = (B.build_token(BUILD_TS) for _ in range(2))
+    fs.create_new(f"{tmp_path}/_builds/{old}/_started", stamp)
+    assert B._unfinished_build(spark, str(tmp_path))[0] == old
+    fs.create_new(f"{tmp_path}/_builds/{new}/_started", stamp)
+    fs.create_new(f"{tmp_path}/_builds/{new}/_finished", "{}")
+    assert B._unfinished_build(spark, str(tmp_path)) is None
+
+
+def test_a_stop_while_writing_a_commit_leaves_no_trace(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.write("t", spark.range(3))
+    # What a stop before the rename leaves behind: a hidden, half-written draft.
+    (tmp_path / "store" / "t" / "_commits" / ".99999999999999999999-x.draft").write_text('{"vers')
+    assert store.read("t").count() == 3
 
 
 class Crash(RuntimeError):
