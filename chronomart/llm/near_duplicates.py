@@ -10,7 +10,8 @@ The boundary is the size at which enumerating pairs would cost more than scannin
 sets that are large enough to resemble a heavy one are entered in the lists, too. All candidates are
 then compared in full, so the join loses no link and reports no false one.
 
-Equal sets are merged first. Sets that share a minimum hash are compared with one representative,
+Equal sets are merged first. Sets that share two of three minimum hashes are compared with one
+representative,
 which joins most of a large group of near copies with one comparison each; after that, only
 candidates from different groups need comparing.
 """
@@ -224,8 +225,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     stars = []
     for i in range(3):
-        first = classes.groupBy(f"low_{i}").agg(F.min("doc_id").alias("x"), F.count("*").alias("size")).where("size > 1")
-        stars.append(classes.join(first, f"low_{i}").select("x", F.col("doc_id").alias("y")).where("x != y"))
+        lows = [f"low_{i}", f"low_{(i + 1) % 3}"]
+        first = classes.groupBy(*lows).agg(F.min("doc_id").alias("x"), F.count("*").alias("size")).where("size > 1")
+        stars.append(classes.join(first, lows).select("x", F.col("doc_id").alias("y")).where("x != y"))
     near = cut_lineage(similar(stars[0].union(stars[1]).union(stars[2]).distinct(), known, percent))
     groups = cut_lineage(connected_components(near))
 
