@@ -11,9 +11,8 @@ sets that are large enough to resemble a heavy one are entered in the lists, too
 then compared in full, so the join loses no link and reports no false one.
 
 Equal sets are merged first. Sets that share two of three minimum hashes are compared with one
-representative,
-which joins most of a large group of near copies with one comparison each; after that, only
-candidates from different groups need comparing.
+representative, which joins most of a large group of near copies with one comparison each; after
+that, only candidates from different groups need comparing.
 """
 
 from __future__ import annotations
