@@ -7,8 +7,9 @@ sets as similar as asked for must share shingles among the rarest of each, and s
 - *heavy* (large) sets are entered in one inverted list per rare shingle, and meet in these lists.
 
 The boundary is the size at which enumerating pairs would cost more than scanning the lists; light
-sets that are large enough to resemble a heavy one are entered in the lists, too. All candidates are
-then compared in full, so the join loses no link and reports no false one.
+sets that are large enough to resemble a heavy one are entered in the lists, too. Candidates whose
+short sketches prove them too different are left out, and all others are compared in full, so the
+join loses no link and reports no false one.
 
 Equal sets are merged first. Sets that share two of three minimum hashes are compared with one
 representative, which joins most of a large group of near copies with one comparison each; after
@@ -33,9 +34,11 @@ CELL_BITS = 20
 _SLICES = 16
 # Size of the bitmap of documents that are in a candidate pair.
 _CELLS = 1 << 24
+# Bits of a set's sketch, which tells sets of up to about 3,000 shingles apart.
+SKETCH_BITS = 1024
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
-SETS = "doc_id long, n int, key_a long, key_b long, low_0 long, low_1 long, low_2 long, members binary"
+SETS = "doc_id long, n int, key_a long, key_b long, low_0 long, low_1 long, low_2 long, sketch binary, members binary"
 
 
 def _shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -49,6 +52,16 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(mix(hashes))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """For each cell of shingles, whether the set has an odd number of them.
+
+    A shingle that only one of two sets has changes one bit, so sketches differ in no more bits
+    than the sets differ in shingles.
+    """
+    counts = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(counts & 1).tobytes()
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """One row per document: its number of shingles, a key of the whole set, and the set itself."""
 
@@ -63,13 +76,13 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                     s = _shingles(words[at[i] : at[i + 1]], width)
                     keys = [int(mix(s + f).sum()) for f in _FACTORS[:2]]
                     lows = [int((s * f).min()) if len(s) else 0 for f in _FACTORS]
-                    rows.append((len(s), *keys, *lows, s.astype(np.uint32).tobytes()))
-            n, *longs, members = zip(*rows) if rows else [()] * 7
+                    rows.append((len(s), *keys, *lows, _sketch(s), s.astype(np.uint32).tobytes()))
+            n, *longs, sketches, members = zip(*rows) if rows else [()] * 8
             yield pa.record_batch(
                 [batch.column(0), pa.array(n, pa.int32()),
                  *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in longs),
-                 pa.array(members, pa.binary())],
-                names=["doc_id", "n", "key_a", "key_b", "low_0", "low_1", "low_2", "members"],
+                 pa.array(sketches, pa.binary()), pa.array(members, pa.binary())],
+                names=["doc_id", "n", "key_a", "key_b", "low_0", "low_1", "low_2", "sketch", "members"],
             )
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
@@ -153,6 +166,26 @@ def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFra
     return sets.select("doc_id", "n", "members").mapInArrow(keys, "doc_id long, n int, keys array<long>")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches differ more than similar sets can.
+
+    Sketches are much smaller than sets, so most chance candidates cost little.
+    """
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (utf8(batch.column(i))[0].reshape(-1, SKETCH_BITS // 8) for i in (3, 4))
+            differing = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            keep = differing * (100 + percent) <= batch.column(2).to_numpy() * (100 - percent)
+            yield batch.select(["x", "y"]).filter(pa.array(keep))
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.col("n").cast("long").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+    joined = pairs.join(side("x"), "x").join(side("y"), "y")
+    return joined.select("x", "y", F.col("n_x") + F.col("n_y"), "sketch_x", "sketch_y").mapInArrow(screen, "x long, y long")
+
+
 def _involved(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``sets`` without most of those that are in none of the ``pairs``.
 
@@ -245,13 +278,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                & (F.col("a.part") != F.col("b.part")) & enough_left)
         .select(F.col("a.doc_id").alias("x"), F.col("b.doc_id").alias("y")).distinct()
     )
-    further = similar(pairs, known, percent)
+    further = similar(_plausible(pairs, known, percent), known, percent)
     joined = connected_components(further.union(groups.select("node", "component")))
     named = classes.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "key_a", "key_b", F.col("doc_id").alias("copy_of"), F.coalesce("component", "doc_id").alias("component_id")
     )
     own = F.when(F.col("n") == 0, F.col("doc_id"))
-    return sets.drop("members").join(named, ["key_a", "key_b"], "left").select(
+    return sets.drop("sketch", "members").join(named, ["key_a", "key_b"], "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
         F.coalesce(own, "copy_of").alias("copy_of"), F.coalesce(own, "component_id").alias("component_id"),
     )

@@ -6,10 +6,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from chronomart.llm.components import connected_components
-from chronomart.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from chronomart.llm.near_duplicates import _sketch, near_duplicate_groups, without_near_duplicates
 from chronomart.llm.repeated_strings import WIDTH, repetition_report, without_repeated_strings
 from chronomart.llm.string_order import equal_windows, suffix_order
 
@@ -70,6 +71,14 @@ def test_near_duplicates_equal_brute_force(documents, prose, width, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows, width, percent)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 900, 6000):
+        a, b = (np.unique(rng.integers(0, 9000, size, dtype=np.uint64)) for _ in range(2))
+        one, other = (np.frombuffer(_sketch(x), np.uint8) for x in (a, b))
+        assert np.bitwise_count(one ^ other).sum() <= len(np.setxor1d(a, b))
+
+
 def test_one_of_each_group_stays(documents, prose):
     docs = documents([(3, prose(1, 50)), (2, prose(1, 50)), (2, prose(1, 50)), (5, prose(2, 50)), (None, prose(1, 50)), (6, None)])
     kept = without_near_duplicates(docs)
