@@ -47,6 +47,53 @@ COUNTRY_NAME_CHOICES = {
     "VI": "Virgin Islands",
 }
 
+# Official names where they differ from the short ones, as the ISO 3166 list states them.
+COUNTRY_OFFICIAL_NAMES = {
+    "AE": "United Arab Emirates (the)",
+    "BO": "Bolivia (Plurinational State of)",
+    "BS": "Bahamas (The)",
+    "CC": "Cocos (Keeling) Islands (the)",
+    "CD": "Congo (the Democratic Republic of the)",
+    "CF": "Central African Republic (the)",
+    "CG": "Congo (the)",
+    "CK": "Cook Islands (the)",
+    "DO": "Dominican Republic (the)",
+    "EH": "Western Sahara*",
+    "FK": "Falkland Islands (the) [Malvinas]",
+    "FM": "Micronesia (Federated States of)",
+    "FO": "Faroe Islands (the)",
+    "GB": "United Kingdom of Great Britain and Northern Ireland (the)",
+    "GM": "Gambia (the)",
+    "IO": "British Indian Ocean Territory (the)",
+    "IR": "Iran (Islamic Republic of)",
+    "KM": "Comoros (the)",
+    "KP": "Korea (the Democratic People's Republic of)",
+    "KR": "Korea (the Republic of)",
+    "KY": "Cayman Islands (the)",
+    "LA": "Lao People's Democratic Republic (the)",
+    "MD": "Moldova (the Republic of)",
+    "MH": "Marshall Islands (the)",
+    "MP": "Northern Mariana Islands (the)",
+    "NE": "Niger (the)",
+    "NL": "Netherlands (Kingdom of the)",
+    "PH": "Philippines (the)",
+    "PS": "Palestine, State of",
+    "RU": "Russian Federation (the)",
+    "SD": "Sudan (the)",
+    "SY": "Syrian Arab Republic (the)",
+    "TC": "Turks and Caicos Islands (the)",
+    "TF": "French Southern Territories (the)",
+    "TW": "Taiwan (Province of China)",
+    "TZ": "Tanzania, the United Republic of",
+    "UM": "United States Minor Outlying Islands (the)",
+    "US": "United States of America (the)",
+    "VA": "Holy See (the)",
+    "VE": "Venezuela (Bolivarian Republic of)",
+    "VG": "Virgin Islands (British)",
+    "VI": "Virgin Islands (U.S.)",
+    "VN": "Viet Nam",
+}
+
 
 def _conform_name(name: str) -> str:
     return name.replace(" & ", " and ").replace("St. ", "Saint ").replace("’", "'")
@@ -68,10 +115,8 @@ def _read_country_rows(spark: SparkSession) -> list[tuple[str, str, str, str]]:
     rows = []
     for code in sorted(locale.getISOCountries()):
         country = locale("", code)
-        official = _conform_name(country.getDisplayCountry(english))
-        rows.append(
-            (code, country.getISO3Country(), official, COUNTRY_NAME_CHOICES.get(code, official))
-        )
+        name = COUNTRY_NAME_CHOICES.get(code) or _conform_name(country.getDisplayCountry(english))
+        rows.append((code, country.getISO3Country(), COUNTRY_OFFICIAL_NAMES.get(code, name), name))
     return rows
 
 
