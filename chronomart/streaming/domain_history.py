@@ -2,11 +2,13 @@
 
 Each micro-batch is pre-aggregated to one row per distinct state (earliest start, latest end)
 and appended under a new folder named by its batch id. The maintained history is the aggregate of all
-batch outputs. Minimum and maximum are idempotent and order-free, so the result does not depend on
+finished batch outputs. Minimum and maximum are idempotent and order-free, so the result does not depend on
 how rows are split into batches, on their order, on late rows, or on repeated rows, and a batch
 replayed after a restart changes nothing. Compaction folds finished batches into one stored
-version that records the batches it covers, so reads stay cheap as batches accumulate. Progress lives in the query's checkpoint location; no
-streaming state grows with the history, and every batch costs time in proportion to its own size.
+version that records the batches it covers, so reads stay cheap as batches accumulate. It is a job of
+its own that may run at any time, also beside the stream. Progress lives in the query's checkpoint
+location; no streaming state grows with the history, and every batch costs time in proportion to its
+own size.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.plans.staging import stg_domains_history
@@ -23,19 +24,15 @@ from chronomart.sources.sinks import FileSystem, TableStore
 
 STATE_COLUMNS = ["domain_id", "domain_group_id", "is_temp_domains", "full_subpage_count"]
 COMPACTED = "domain_history"
-# Compact once this many finished batches are not yet covered by the compacted version.
-COMPACT_AFTER_BATCHES = 16
-
-
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batches/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Every attempt writes a folder of its own and nothing is overwritten. A batch replayed
         # after a restart may be stored twice, which the min / max merge absorbs.
-        stg_domains_history(batch).write.mode("errorifexists").parquet(_batch_dir(root, batch_id))
+        name = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        stg_domains_history(batch).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batches/{name}")
+        FileSystem(batch.sparkSession, root).create_new(f"{root.rstrip('/')}/finished/{name}", "")
 
     return write
 
@@ -70,14 +67,9 @@ def start_domain_history_stream(
 
 
 def _batch_folders(spark: SparkSession, root: str) -> list[str]:
-    """Batch folders whose write finished (Spark's commit left its _SUCCESS marker)."""
-    batches = f"{root.rstrip('/')}/batches"
-    fs = FileSystem(spark, root)
-    return [
-        name
-        for name in fs.list_names(batches)
-        if not name.startswith(("_", ".")) and fs.exists(f"{batches}/{name}/_SUCCESS")
-    ]
+    """Batch folders whose write finished: one listing of the markers written after them."""
+    names = FileSystem(spark, root).list_names(f"{root.rstrip('/')}/finished")
+    return [name for name in names if not name.startswith(".")]
 
 
 def read_domain_history(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +118,7 @@ def domain_history_stream(spark: SparkSession, source_dir: str, root: str | None
     """
     from chronomart.plans.build import default_root
 
-    root = root or f"{default_root(spark, source_dir)}/streams/domain_history"
+    root = root or f"{default_root(spark, source_dir)}/streams/domain_state_history"
     query = start_domain_history_stream(
         spark,
         f"{source_dir.rstrip('/')}/domain_versions*.parquet",
@@ -134,10 +126,14 @@ def domain_history_stream(spark: SparkSession, source_dir: str, root: str | None
         f"{root}/_checkpoint",
     )
     query.awaitTermination()
-    meta = TableStore(spark, f"{root}/compacted").current_meta(COMPACTED)
-    covered = set(meta["batches"]) if meta else set()
-    if len(set(_batch_folders(spark, root)) - covered) >= COMPACT_AFTER_BATCHES:
-        compact_domain_history(spark, root)
-    return read_domain_history(spark, root).select(
-        *STATE_COLUMNS, F.col("dw_valid_from"), F.col("dw_valid_to")
-    )
+    return read_domain_history(spark, root).select(*STATE_COLUMNS, "dw_valid_from", "dw_valid_to")
+
+
+def domain_history_compaction(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Let the stream process all rows of ``source_dir``, compact its history, and return that."""
+    from chronomart.plans.build import default_root
+
+    root = root or f"{default_root(spark, source_dir)}/streams/domain_state_history"
+    domain_history_stream(spark, source_dir, root)
+    compact_domain_history(spark, root)
+    return read_domain_history(spark, root).select(*STATE_COLUMNS, "dw_valid_from", "dw_valid_to")
