@@ -15,7 +15,8 @@ from chronomart.operators.snapshots import activity_anchor
 from chronomart.operators.temporal import join_starts_within, valid_at
 from chronomart.plans import mart, semantic, staging
 from chronomart.plans.models import star_schema
-from chronomart.sources.reader import read_source, read_sources
+from chronomart.plans.star import StarSchema
+from chronomart.sources.reader import Sources, read_source, read_sources
 from chronomart.sources.static import dim_countries
 
 # Default reference date of the as-of lookups when none is given.
@@ -67,6 +68,36 @@ def live_domains_by_size_unattributed(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def sources_as_of(sources: Sources, as_of: dt.date) -> Sources:
+    """The sources as they stood on ``as_of``: later versions unknown, later ends still open."""
+
+    def known(rows: DataFrame) -> DataFrame:
+        end = F.when(F.col("dw_valid_to") > F.lit(as_of), F.lit(OPEN_END).cast("date")).otherwise(F.col("dw_valid_to"))
+        return rows.where(F.col("dw_valid_from") <= F.lit(as_of)).withColumn("dw_valid_to", end)
+
+    return Sources(known(sources.membership), known(sources.profile), known(sources.domain_group),
+                   known(sources.domain_versions))
+
+
+def metrics_restatement(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly metrics as computed on ``as_of`` beside today's, for the months that both report.
+
+    Backdated versions and late closings change figures that were reported before; this shows by
+    how much.
+    """
+    sources = read_sources(spark, source_dir)
+
+    def metrics(of: Sources, when: str) -> DataFrame:
+        return StarSchema(spark, of).snapshot_metrics_last_24m.select(
+            "snapshot_dt", F.col("unique_customers_count").alias(f"customers_{when}"),
+            F.col("unique_domains_count").alias(f"domains_{when}"),
+        )
+
+    both = metrics(sources_as_of(sources, as_of), "then").join(metrics(sources, "now"), "snapshot_dt")
+    return both.select("snapshot_dt", "customers_then", "customers_now", "domains_then", "domains_now",
+                       (F.col("domains_now") - F.col("domains_then")).alias("domains_change"))
+
+
 def customer_profile_as_of(spark: SparkSession, source_dir: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's profile version(s) valid on ``as_of`` (start inclusive, end exclusive)."""

@@ -2,13 +2,14 @@
 
 A build reads the four sources once, builds the outputs in dependency order, writes the nine
 mart tables (names starting ``dim_``, ``fact_`` or ``cube_``) as atomically replaced Parquet
-tables and publishes the ten staging, intermediary and metric outputs as session views. All audit
-columns of a build carry its one build timestamp.
+tables and publishes the ten staging, intermediary and metric outputs as session views, whose rows
+are stored as well so that later sessions can open them. All audit columns of a build carry its one
+build timestamp.
 
 Layout under the build root::
 
     <root>/<table>/v-<token>/...         table versions (see ``TableStore``)
-    <root>/_stages/<build>/<stage>/...   keyed intermediate results of one build
+    <root>/_stages/<build>/<stage>/...   rows of the views and intermediate results of one build
     <root>/_builds/<build>/<output>.json one marker per finished output, with its row count
 
 Because every key has a total order, rebuilding an output gives exactly the same rows, so a
@@ -24,6 +25,7 @@ import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronomart.plans import mart, semantic
@@ -85,6 +87,7 @@ class Build:
             months=months,
         )
         self.star.preload = self._preload
+        self.star.stages = ("profile_states",)
         self._versions: dict[str, str] = {}
         self.report: list[tuple[str, str, int, int]] = []
 
@@ -111,20 +114,22 @@ class Build:
         return self.stages.write(name, df)
 
     def _preload(self, name: str) -> DataFrame | None:
-        """A table finished by an earlier attempt of this build is read instead of rebuilt."""
-        if KINDS.get(name) != "table":
-            return None
-        info = self.finished(name)
+        """An output finished by an earlier attempt of this build is read instead of rebuilt."""
+        info = self.finished(name) if name in KINDS else None
         if not info:
             return None
-        return publish_view(self.tables.read_version(name, info["version"]), name)
+        if KINDS[name] == "table":
+            self.tables.make_current(name, info["version"])
+        return publish_view(self._store(name).read_version(name, info["version"]), name)
+
+    def _store(self, name: str) -> TableStore:
+        return self.tables if KINDS[name] == "table" else self.stages
 
     def _publish(self, name: str, df: DataFrame) -> DataFrame:
-        if KINDS[name] == "view":
-            return publish_view(df, name)
-        version = self.tables.write_version(name, df, PARTITIONING.get(name))
+        store = self._store(name)
+        version = store.write_version(name, df, PARTITIONING.get(name), {"build": self.token})
         self._versions[name] = version
-        return publish_view(self.tables.read_version(name, version), name)
+        return publish_view(store.read_version(name, version), name)
 
     def run(self) -> list[tuple[str, str, int, int]]:
         """Build every output not yet finished; return (name, kind, rows, rebuilt) per output."""
@@ -133,17 +138,12 @@ class Build:
         for name, kind in OUTPUTS:
             info = self.finished(name)
             if info is not None:
-                df = self.star.get(name)
-                if kind == "view":
-                    publish_view(df, name)
+                self.star.get(name)
                 report.append((name, kind, int(info["row_count"]), 0))
                 continue
             df = self.star.get(name)
             rows = df.count()
-            record = {"kind": kind, "row_count": rows}
-            if kind == "table":
-                record["version"] = self._versions[name]
-            self._record(name, record)
+            self._record(name, {"kind": kind, "row_count": rows, "version": self._versions[name]})
             report.append((name, kind, rows, 1))
         self.fs.create_new(f"{self.progress}/_finished", json.dumps({"outputs": len(report)}))
         return report
@@ -192,6 +192,67 @@ def build_resume(spark: SparkSession, source_dir: str, root: str | None = None,
     return spark.createDataFrame(build.run(), RESUME_SCHEMA)
 
 
+def open_mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Make all outputs of the mart under ``root`` readable by name in this session.
+
+    Shows the latest finished build, and tables replaced on their own since. Nothing is computed or
+    changed, and a build that has not finished is never seen. Fails if none has finished.
+    """
+    fs, tables = FileSystem(spark, root), TableStore(spark, root)
+    finished = [t for t in fs.list_names(f"{root}/_builds") if fs.exists(f"{root}/_builds/{t}/_finished")]
+    if not finished:
+        raise FileNotFoundError(f"no finished build under {root}")
+    stages = TableStore(spark, f"{root}/_stages/{finished[-1]}")
+    outputs = {}
+    for name, kind in OUTPUTS:
+        store = tables if kind == "table" else stages
+        seen = [version for version, meta in store.versions(name) if meta.get("build") in (None, *finished)]
+        outputs[name] = publish_view(store.read_version(name, seen[-1]), name)
+    return outputs
+
+
+def opened_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Open the mart under ``root`` and report each output: its kind, rows and build time."""
+    report = None
+    for name, df in open_mart(spark, root).items():
+        built = F.max("dw_created_at") if "dw_created_at" in df.columns else F.lit(None)
+        row = df.agg(F.count("*").alias("row_count"), built.cast("timestamp").alias("built_at")).select(
+            F.lit(name).alias("output_name"), F.lit(KINDS[name]).alias("kind"), "row_count", "built_at"
+        )
+        report = row if report is None else report.union(row)
+    return report
+
+
+def write_mart_table(spark: SparkSession, source_dir: str, name: str, root: str | None = None) -> DataFrame:
+    """Compute the mart table ``name`` from the sources, replace it, and return the stored rows."""
+    star = StarSchema(spark, read_sources(spark, source_dir), build_ts=now_utc())
+    tables = TableStore(spark, root or default_root(spark, source_dir))
+    return tables.write(name, star.get(name), PARTITIONING.get(name))
+
+
+def mart_table_rebuild(spark: SparkSession, source_dir: str, name: str = "dim_customers",
+                       root: str | None = None) -> DataFrame:
+    """Recompute one mart table and replace only that one; report the rows of all nine.
+
+    Other mart tables it depends on are read as stored; staging and intermediary results follow
+    the sources as they are now. Builds the whole mart first if there is none.
+    """
+    if name not in MART_TABLES:
+        raise ValueError(f"{name!r} is not one of the mart tables {MART_TABLES}")
+    root = root or default_root(spark, source_dir)
+    sources = read_sources(spark, source_dir)
+    try:
+        stored = open_mart(spark, root)
+    except FileNotFoundError:
+        run_full_build(spark, sources, root)
+        stored = open_mart(spark, root)
+    star = StarSchema(spark, sources, build_ts=now_utc())
+    star.preload = lambda wanted: stored[wanted] if wanted in MART_TABLES and wanted != name else None
+    stored[name] = publish_view(TableStore(spark, root).write(name, star.get(name), PARTITIONING.get(name)), name)
+    rows = [(table, stored[table].count(), int(table == name)) for table in MART_TABLES]
+    return spark.createDataFrame(rows, "output_name string, row_count long, rebuilt int")
+
+
 def rebuild_cube(spark: SparkSession, root: str, months: int = 24) -> DataFrame:
     """Recompute the snapshot cube from the stored mart tables and replace only that table."""
     tables = TableStore(spark, root)

@@ -1,8 +1,8 @@
 """Each star-schema model as a job over a source folder: ``(spark, source_dir) -> DataFrame``.
 
 The jobs read the four sources from ``source_dir`` (one Parquet file per source) and build only
-the models the requested one depends on. Mart tables carry the build time in their audit
-columns; pass ``build_ts`` to pin it.
+the models the requested one depends on. Jobs of mart tables replace the stored table and return its
+rows, which carry the build time in their audit columns.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronomart.plans.build import write_mart_table
 from chronomart.plans.star import StarSchema
 from chronomart.sources.reader import read_sources
 
@@ -65,31 +66,31 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema(spark, source_dir).dim_customers_history
+    return write_mart_table(spark, source_dir, "dim_customers_history")
 
 
 def dim_customers_domain_groups_history_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema(spark, source_dir).dim_customers_domain_groups_history_bridge
+    return write_mart_table(spark, source_dir, "dim_customers_domain_groups_history_bridge")
 
 
 def dim_customers_domain_groups_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema(spark, source_dir).dim_customers_domain_groups_bridge
+    return write_mart_table(spark, source_dir, "dim_customers_domain_groups_bridge")
 
 
 def dim_product_specs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema(spark, source_dir).dim_product_specs
+    return write_mart_table(spark, source_dir, "dim_product_specs")
 
 
 def fact_domains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema(spark, source_dir).fact_domains
+    return write_mart_table(spark, source_dir, "fact_domains")
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema(spark, source_dir).dim_customers
+    return write_mart_table(spark, source_dir, "dim_customers")
 
 
 def cube_customers_snapshots_last_24m(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema(spark, source_dir).cube_customers_snapshots_last_24m
+    return write_mart_table(spark, source_dir, "cube_customers_snapshots_last_24m")
 
 
 def snapshot_metrics_last_24m(spark: SparkSession, source_dir: str) -> DataFrame:

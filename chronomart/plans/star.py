@@ -77,6 +77,7 @@ class StarSchema:
         self.publish = publish
         self.months = months
         self._memo: dict[str, DataFrame] = {}
+        self.stages: tuple[str, ...] = STAGES
         self.preload: Callable[[str], DataFrame | None] = lambda name: None
 
     def _model(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -86,7 +87,7 @@ class StarSchema:
                 self._memo[name] = stored
                 return stored
             df = build()
-            if name in STAGES:
+            if name in self.stages:
                 df = self.materialize(name, df)
             self._memo[name] = self.publish(name, df) if name in dict(OUTPUTS) else df
         return self._memo[name]

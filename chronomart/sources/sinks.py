@@ -110,6 +110,17 @@ class TableStore:
         commits = self._commits(name)
         return commits[-1].get("meta") if commits else None
 
+    def versions(self, name: str) -> list[tuple[str, dict]]:
+        """Every committed version, oldest first, with the metadata recorded with it."""
+        return [(c["version"], c.get("meta") or {}) for c in self._commits(name)]
+
+    def make_current(self, name: str, version: str) -> None:
+        """Let readers see the committed ``version`` again if another one has replaced it since."""
+        commits = self._commits(name)
+        if commits[-1]["version"] != version:
+            commit = next(c for c in commits if c["version"] == version)
+            self.fs.create_new(f"{self.table_dir(name)}/{_COMMITS}/{_sortable_token()}", json.dumps(commit))
+
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 

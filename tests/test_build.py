@@ -112,6 +112,54 @@ def test_cube_rebuild_touches_only_the_cube(spark, tiny_dir, tmp_path):
     assert changed == {"cube_customers_snapshots_last_24m"}
 
 
+def test_a_finished_mart_opens_in_a_new_session(spark, tiny_dir, tmp_path, monkeypatch):
+    root = str(tmp_path / "mart")
+    with pytest.raises(FileNotFoundError):
+        B.open_mart(spark, root)
+    report = B.full_build(spark, tiny_dir, root=root, build_ts=BUILD_TS).collect()
+    session = spark.newSession()
+    opened = B.opened_outputs(session, root).collect()
+    assert [(r.output_name, r.kind, r.row_count) for r in opened] == [tuple(r) for r in report]
+    assert {r.output_name for r in opened if r.built_at} == {
+        name for name, kind in OUTPUTS if "dw_created_at" in session.table(name).columns
+    }
+    # A later build that stops half-way is not seen, though it has replaced some tables.
+    original = B.Build._record
+
+    def stop(self, name, info):
+        if name == "fact_domains":
+            raise Crash(name)
+        return original(self, name, info)
+
+    monkeypatch.setattr(B.Build, "_record", stop)
+    with pytest.raises(Crash):
+        B.full_build(spark, tiny_dir, root=root)
+    assert B.opened_outputs(spark.newSession(), root).collect() == opened
+
+
+def test_one_table_is_rebuilt_from_the_stored_others(spark, tiny_dir, tmp_path, reference_build):
+    root = str(tmp_path / "mart")
+    with pytest.raises(ValueError):
+        B.mart_table_rebuild(spark, tiny_dir, "int_domains", root)
+    report = B.mart_table_rebuild(spark, tiny_dir, root=root).collect()
+    assert [r.output_name for r in report if r.rebuilt] == ["dim_customers"] and len(report) == 9
+    got, ref = TableStore(spark, root), TableStore(spark, reference_build[0])
+    assert {name: len(got.versions(name)) for name in B.MART_TABLES} == {
+        name: 1 + (name == "dim_customers") for name in B.MART_TABLES
+    }
+    audit = ("dw_created_at", "dw_updated_at")
+    rows = [Counter(tuple(r) for r in s.read("dim_customers").drop(*audit).collect()) for s in (got, ref)]
+    assert rows[0] == rows[1]
+
+
+def test_a_table_job_replaces_its_table_only(spark, tiny_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "mart"))
+    for _ in range(2):
+        stored = B.write_mart_table(spark, tiny_dir, "dim_customers_history", store.root)
+    assert stored.inputFiles() == store.read("dim_customers_history").inputFiles()
+    assert [name for name in B.MART_TABLES if store.exists(name)] == ["dim_customers_history"]
+
+
 def test_star_schema_entry_returns_the_metrics(spark, tiny_dir, tmp_path):
     metrics = B.star_schema_entry(spark, tiny_dir, root=str(tmp_path / "mart"))
     assert metrics.columns[0] == "snapshot_dt" and metrics.count() <= 25

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from chronomart.plans import models
+from chronomart.plans import analysis, models
 from chronomart.plans import models_sql as q
 from chronomart.plans.star import StarSchema
-from chronomart.sources.reader import read_sources
+from chronomart.sources.reader import Sources, read_sources
+from chronomart.sources.static import country_rows
 from tests.conftest import assert_same_rows
 
 AUDIT = ("dw_created_at", "dw_updated_at")
@@ -60,3 +63,26 @@ def test_query_functions_return_model_columns(spark, tiny_dir):
         "unique_domains_m_package_count",
         "unique_domains_l_package_count",
     ]
+
+
+def test_restated_metrics_are_equal_when_nothing_is_later(spark, tiny_dir):
+    rows = analysis.metrics_restatement(spark, tiny_dir, dt.date(2100, 1, 1)).collect()
+    assert len(rows) > 12
+    assert all(r.customers_then == r.customers_now and r.domains_then == r.domains_now for r in rows)
+
+
+def test_sources_as_of_a_past_date(spark):
+    day, end = dt.date(2024, 1, 1), dt.date(9999, 12, 31)
+    rows = spark.createDataFrame(
+        [(1, day, dt.date(2024, 1, 2)), (2, dt.date(2024, 1, 2), end), (3, dt.date(2023, 1, 1), day)],
+        "id int, dw_valid_from date, dw_valid_to date",
+    )
+    known = analysis.sources_as_of(Sources(rows, rows, rows, rows), day).profile
+    assert {tuple(r) for r in known.collect()} == {(1, day, end), (3, dt.date(2023, 1, 1), day)}
+
+
+def test_official_country_names(spark):
+    names = {code: (official, short) for code, _, official, short in country_rows(spark)}
+    assert len(names) == 249
+    assert names["CD"] == ("Congo (the Democratic Republic of the)", "Democratic Republic of the Congo")
+    assert names["VN"] == ("Viet Nam", "Vietnam") and names["TR"] == ("Türkiye", "Türkiye")
