@@ -34,7 +34,7 @@ CELL_BITS = 20
 _SLICES = 16
 # Size of the bitmap of documents that are in a candidate pair.
 _CELLS = 1 << 24
-# Bits of a set's sketch, which tells sets of up to about 3,000 shingles apart.
+# Fewest bits of a set's sketch; larger sets have one for each shingle, up to the next power of two.
 SKETCH_BITS = 1024
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -58,10 +58,19 @@ def _sketch(shingles: np.ndarray) -> bytes:
     A shingle that only one of two sets has changes one bit, so sketches differ in no more bits
     than the sets differ in shingles.
     """
-    counts = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    bits = max(SKETCH_BITS, 1 << len(shingles).bit_length())
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
 
+def _differing(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many bits two sketches differ, the longer one folded to the size of the shorter."""
+    a, b = sorted((a, b), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """One row per document: its number of shingles, a key of the whole set, and the set itself."""
 
@@ -174,8 +183,10 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (utf8(batch.column(i))[0].reshape(-1, SKETCH_BITS // 8) for i in (3, 4))
-            differing = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            (a, of_a), (b, of_b) = (utf8(batch.column(i)) for i in (3, 4))
+            differing = np.array([
+                _differing(a[of_a[i] : of_a[i + 1]], b[of_b[i] : of_b[i + 1]]) for i in range(batch.num_rows)
+            ], np.int64)
             keep = differing * (100 + percent) <= batch.column(2).to_numpy() * (100 - percent)
             yield batch.select(["x", "y"]).filter(pa.array(keep))
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from chronomart.llm.components import connected_components
-from chronomart.llm.near_duplicates import _sketch, near_duplicate_groups, without_near_duplicates
+from chronomart.llm.near_duplicates import _differing, _sketch, near_duplicate_groups, without_near_duplicates
 from chronomart.llm.repeated_strings import WIDTH, repetition_report, without_repeated_strings
 from chronomart.llm.string_order import equal_windows, suffix_order
 
@@ -73,10 +73,12 @@ def test_near_duplicates_equal_brute_force(documents, prose, width, percent):
 
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(5)
-    for size in (0, 1, 40, 900, 6000):
-        a, b = (np.unique(rng.integers(0, 9000, size, dtype=np.uint64)) for _ in range(2))
+    for size, other_size in [(0, 0), (0, 9), (40, 40), (900, 1100), (6000, 900), (6000, 6000)]:
+        a, b = (np.unique(rng.integers(0, 90_000, n, dtype=np.uint64)) for n in (size, other_size))
         one, other = (np.frombuffer(_sketch(x), np.uint8) for x in (a, b))
-        assert np.bitwise_count(one ^ other).sum() <= len(np.setxor1d(a, b))
+        assert _differing(one, other) <= len(np.setxor1d(a, b))
+    # Large sets that have little in common differ in more bits than sets of a similarity of 0.8 can.
+    assert _differing(one, other) * 180 > (len(a) + len(b)) * 20
 
 
 def test_one_of_each_group_stays(documents, prose):
