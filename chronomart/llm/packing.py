@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -31,7 +30,7 @@ BLOCK_DOCUMENTS = 1_000
 REMEMBERED_WORDS = 1_000_000
 _ENCODED_TOGETHER = 1_000
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
 def _parts(word: str) -> tuple[str, ...]:
@@ -149,17 +148,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS,
         for batch in batches:
             ids_of = batch.column(0).to_pylist()
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            rows = []
             for first in range(0, len(texts), 256):
+                rows = []
                 for doc, ids in zip(ids_of[first:], encode(texts[first : first + 256])):
                     ids += end
                     count = len(ids) // 4
                     for start in range(0, count, tokens):
                         piece = ids[4 * start : 4 * (start + tokens)]
-                        rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), count))
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns],
-                                  names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                        rows.append((doc, start, len(piece) // 4, piece, count))
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                      names=["doc_id", "start", "length", "ids", "doc_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
@@ -172,8 +171,8 @@ def packed_sequences(
     ``tokenizer`` is the path of a tokenizer file, readable on every executor, that lower-cases
     and treats words apart (see ``WordEncoder``). A document is its ids and then ``end_id``; an
     empty or null text is the end id alone. Rows that repeat a ``doc_id`` are packed each for
-    itself. Returns a row for each piece: ``doc_id``, ``start`` and ``length`` (the ids of the
-    document that it holds), ``ids_crc32`` (of those ids as little-endian 32-bit numbers),
+    itself. Returns a row for each piece: ``doc_id``, ``start`` and ``length`` (which ids of the
+    document it holds), ``ids`` (those ids as little-endian unsigned 32-bit numbers),
     ``doc_tokens``, ``sequence_id``, and ``offset`` (where it begins in the sequence).
     """
     # Stored, so that a piece keeps its number when a lost task runs again.
@@ -205,6 +204,10 @@ def packed_sequences(
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens; the tokenizer lies in ``TOKENIZER_DIR``."""
+    """All documents packed into sequences of 4096 tokens; the tokenizer lies in ``TOKENIZER_DIR``.
+
+    Columns are those of ``packed_sequences``, with the checksum ``ids_crc32`` in place of ``ids``.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_sequences(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer)
+    packed = packed_sequences(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -38,13 +38,23 @@ def test_packed_pieces_hold_every_token_once(documents, prose):
         for piece in pieces[pieces.doc_id == doc].sort_values("start").itertuples():
             assert (piece.start, piece.doc_tokens) == (at, len(ids))
             at += piece.length
-            assert piece.ids_crc32 == zlib.crc32(ids[piece.start : at].tobytes())
+            assert bytes(piece.ids) == ids[piece.start : at].tobytes()
         assert at == len(ids)
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert list(sequence.offset) == list(sequence.length.cumsum() - sequence.length)
         assert sequence.length.sum() <= 256
 
 
+@needs_tokenizers
+def test_packed_documents_state_checksums_of_their_ids(spark, documents, prose, tmp_path):
+    docs = documents([(i, prose(i, 900 * i)) for i in range(4)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    ids = packing.packed_sequences(docs, os.path.join(TOKENIZERS, "word_bpe_49k.json")).collect()
+    found = packing.packed_documents(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert {(r.doc_id, r.start, r.ids_crc32) for r in found.collect()} == {(r.doc_id, r.start, zlib.crc32(r.ids)) for r in ids}
+
+
 def test_differencing_balances_windows():
     sizes = np.random.default_rng(5).integers(1, 4000, 400)
     window = packing.pack_windows(sizes, 4096)
