@@ -59,12 +59,19 @@ class WordEncoder:
         self._known: dict[str, bytes] = {"": b""}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        """Ids of each part. Encoding them in one text is faster, if it shows where each ends."""
+        """Ids of each part of letters. Encoding them in one text is faster, if it shows where each ends.
+
+        Letters give one end or more, so as many ends as parts mean one for each.
+        """
         ids = np.array(self._tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
         ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
         if len(ends) == len(parts):
             joined = ids.tobytes()
             return [joined[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        return self._encode_alone(parts)
+
+    def _encode_alone(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part, which may have any number of ends or none."""
         alone = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [array("I", encoded.ids).tobytes() for encoded in alone]
 
@@ -75,12 +82,11 @@ class WordEncoder:
         known = self._known
         new = {word: _parts(word) for of_text in words for word in of_text if word not in known}
         parts = list({part for of_word in new.values() for part in of_word if part not in known})
-        plain = [part.isalpha() for part in parts]
-        for kind in (True, False):
-            chosen = [part for part, is_plain in zip(parts, plain) if is_plain == kind]
+        for letters, encode in ((True, self._encode), (False, self._encode_alone)):
+            chosen = [part for part in parts if part.isalpha() == letters]
             for first in range(0, len(chosen), _ENCODED_TOGETHER):
                 some = chosen[first : first + _ENCODED_TOGETHER]
-                known.update(zip(some, self._encode(some)))
+                known.update(zip(some, encode(some)))
         for word, of_word in new.items():
             known[word] = b"".join(map(known.__getitem__, of_word))
         return [b"".join(map(known.__getitem__, of_text)) for of_text in words]

@@ -26,6 +26,15 @@ def test_words_encode_as_whole_texts_do(prose):
     assert packing.WordEncoder(path)(texts) == whole
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("odd", ["\t", "\r", "\u3000", "<|endoftext|>"])
+def test_words_without_an_end_leave_others_whole(odd):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    texts = [f"{odd} don't", "don't", odd]
+    whole = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert packing.WordEncoder(path)(texts) == whole
+
+
 @needs_tokenizers
 def test_packed_pieces_hold_every_token_once(documents, prose):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
