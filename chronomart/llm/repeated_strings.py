@@ -12,7 +12,9 @@ Finding repeats takes three steps:
    (``string_order``), where equal windows are neighbours with a long common prefix.
 
 An anchor that very many different pieces share, such as the middle of a common phrase, would make a
-large group; the windows of those pieces are spread by their own hash instead.
+large group; the windows of those pieces are compared by their own digest instead. Each batch of
+documents passes on the first of its equal windows only, so that no window, however common, makes a
+large group either.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ _POSITION = np.uint64((1 << 21) - 1)
 GROUP_LIMIT = 5_000
 # Strings sorted at a time: about 150 bytes each.
 _SORTED_TOGETHER = 4_000
+# Repeated spans put in order and merged at a time.
+_MERGED_TOGETHER = 100_000
 
 _SPANS = "doc_id long, start int, size int"
 
@@ -92,6 +96,13 @@ def _runs(doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndar
     return doc[first], start[first], np.maximum.reduceat(end, first) - start[first]
 
 
+def _merged(spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, ...]:
+    """Spans (document, start, size) in any order as runs."""
+    doc, start, size = np.array(spans, np.int64).reshape(-1, 3).T
+    order = np.lexsort([start, doc])
+    return _runs(doc[order], start[order], size[order])
+
+
 def pieces(docs: DataFrame) -> DataFrame:
     """The pieces of all documents; those that repeat one of the same batch are merged to spans."""
 
@@ -134,6 +145,10 @@ def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     A window reaches at least ``_SIDE`` bytes beyond its anchor to the left or else to the right, so
     each piece gives up to two strings, and windows can only be equal where the anchor is followed
     or preceded by the same bytes. This tells most anchors that are alike by chance.
+
+    Pieces of very common anchors give the digests of their windows (``window``) instead of strings.
+    Of equal windows in a batch only the first is returned so; the others are repeated for certain
+    and returned as spans, with neither ``piece`` nor ``window``.
     """
 
     def key(text: bytes) -> int:
@@ -143,34 +158,50 @@ def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, again = [], []
+            first: dict[bytes, tuple[int, int]] = {}
             for doc, text, found in zip(*(c.to_pylist() for c in batch.columns)):
                 for p in found:
                     start, end = p["start"], p["start"] + p["size"]
                     if p["shared"] > GROUP_LIMIT:
-                        for at in range(start, end - WIDTH + 1):
-                            rows.append((key(text[at : at + WIDTH]), doc, at, text[at : at + WIDTH]))
+                        # Another row of the same document may be shorter.
+                        for at in range(start, min(end, len(text)) - WIDTH + 1):
+                            window = hashlib.blake2b(text[at : at + WIDTH], digest_size=16).digest()
+                            known = first.setdefault(window, (doc, at))
+                            if known != (doc, at):
+                                first[window] = min(known, (doc, at))
+                                again.append((*max(known, (doc, at)), WIDTH))
                         continue
                     anchor = start + p["place"]
                     if p["place"] >= _SIDE:
-                        rows.append((key(text[anchor - _SIDE : anchor + GRAM]), doc, start, text[start : anchor - _SIDE + WIDTH]))
+                        rows.append((key(text[anchor - _SIDE : anchor + GRAM]), doc, start, None, None, text[start : anchor - _SIDE + WIDTH]))
                     start = max(start, anchor - _SIDE + 1)
                     if start + WIDTH <= end:
-                        rows.append((key(text[anchor : anchor - _SIDE + 1 + WIDTH]), doc, start, text[start:end]))
-            columns = zip(*rows) if rows else [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                        rows.append((key(text[anchor : anchor - _SIDE + 1 + WIDTH]), doc, start, None, None, text[start:end]))
+            rows += [(int.from_bytes(w[:8], "little", signed=True), doc, at, WIDTH, w, None) for w, (doc, at) in first.items()]
+            rows += [(doc, doc, at, size, None, None) for doc, at, size in zip(*(x.tolist() for x in _merged(again)))]
+            columns = zip(*rows) if rows else [()] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                  names=["bucket", "doc_id", "start", "piece"])
+                                  names=["bucket", "doc_id", "start", "size", "window", "piece"])
 
     joined = docs.join(listed, "doc_id").select("doc_id", "text", "pieces")
-    return joined.mapInArrow(cut, "bucket long, doc_id long, start int, piece binary")
+    return joined.mapInArrow(cut, f"bucket long, {_SPANS}, window binary, piece binary")
 
 
 def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of windows that stand earlier in the same bucket; rows arrive sorted by bucket."""
+    """Spans of windows that stand earlier in the same bucket.
+
+    Rows arrive sorted by bucket, and equal single windows by document and start, so that the first
+    of them comes first and none has to be held.
+    """
+
+    def spans_batch(spans: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(x, k) for x, k in zip(spans, (pa.int64(), pa.int32(), pa.int32()))],
+                               names=["doc_id", "start", "size"])
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
-        _, doc, at, strings = zip(*rows)
+        _, doc, at, _, _, strings = zip(*rows)
         owner, offset, group = equal_windows(strings, WIDTH)
         doc, start = np.array(doc, np.int64)[owner], np.array(at, np.int64)[owner] + offset
         order = np.lexsort([start, doc, group])
@@ -178,14 +209,24 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = order[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(order) else order
         again = order[(doc[order] != doc[lead]) | (start[order] != start[lead])]
         again = again[np.lexsort([start[again], doc[again]])]
-        spans = _runs(doc[again], start[again], np.full(len(again), WIDTH))
-        return pa.record_batch([pa.array(x, k) for x, k in zip(spans, (pa.int64(), pa.int32(), pa.int32()))],
-                               names=["doc_id", "start", "size"])
+        return spans_batch(_runs(doc[again], start[again], np.full(len(again), WIDTH)))
 
     rows: list[tuple] = []
     bucket: list[tuple] = []
+    repeated: list[tuple] = []
+    first = None
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
+            _, doc, at, size, window, piece = row
+            if piece is None:
+                if window is not None and (first is None or window != first[0]):
+                    first = window, doc, at
+                elif (window, doc, at) != first:
+                    repeated.append((doc, at, size))
+                    if len(repeated) >= _MERGED_TOGETHER:
+                        yield spans_batch(_merged(repeated))
+                        repeated = []
+                continue
             if bucket and row[0] != bucket[0][0]:
                 # A string alone in its bucket shares no window with another one, nor, short as it is
                 # around its anchor, with itself.
@@ -200,6 +241,8 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows += bucket
     if rows:
         yield flush(rows)
+    if repeated:
+        yield spans_batch(_merged(repeated))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -220,7 +263,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     firsts = placed.where("not again")
     shared = firsts.groupBy("anchor").agg(F.count("*").alias("shared")).where("shared > 1")
     strings = _strings(texts, firsts.join(shared, "anchor"))
-    partial = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, _SPANS)
+    sorted_strings = strings.repartition("bucket").sortWithinPartitions("bucket", "window", "doc_id", "start")
+    partial = sorted_strings.mapInArrow(_repeats, _SPANS)
     return placed.where("again").select("doc_id", "start", "size").union(cut_lineage(partial))
 
 

@@ -9,6 +9,9 @@ import re
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from chronomart.llm import repeated_strings
 from chronomart.llm.components import connected_components
 from chronomart.llm.near_duplicates import _differing, _sketch, near_duplicate_groups, without_near_duplicates
 from chronomart.llm.repeated_strings import WIDTH, repetition_report, without_repeated_strings
@@ -113,6 +116,29 @@ def test_repeated_strings_equal_brute_force(documents, prose):
     assert {r[0]: tuple(r)[1:] for r in found} == _without_repeats(rows)
 
 
+def test_windows_of_common_anchors_equal_brute_force(spark, documents, prose, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "GROUP_LIMIT", 2)
+    shared = prose(90, 30)
+    rows = [(i, prose(i, 12) + shared + prose(50 + i, 12)) for i in range(30)] + [(40, "ab" * 200), (41, "c" + "ab" * 90)]
+    random.Random(1).shuffle(rows)
+    # Small batches, so that equal windows meet within batches and between them.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = repetition_report(documents(rows).repartition(3)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r[0]: tuple(r)[1:] for r in found} == _without_repeats(rows)
+
+
+def test_common_windows_make_no_large_bucket(documents, prose):
+    shared = prose(90, 30)
+    docs = documents([(i, prose(i, 12) + shared + prose(500 + i, 12)) for i in range(200)])
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    wanted = repeated_strings.pieces(texts).where("anchor is not null").withColumn("shared", F.lit(repeated_strings.GROUP_LIMIT + 1))
+    buckets = repeated_strings._strings(texts, wanted).groupBy("bucket").count()
+    assert buckets.agg(F.max("count")).first()[0] <= 10
+
+
 def test_cutting_repeats_keeps_columns_and_valid_text(documents, prose):
     docs = documents([(1, prose(1, 60)), (2, "x" + prose(1, 60) + "y"), (3, None)])
     cut = without_repeated_strings(docs)
