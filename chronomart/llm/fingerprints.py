@@ -52,7 +52,11 @@ def level_ranks(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             data, bounds = utf8(batch.column(0))
             for first, end in blocks(bounds, BLOCK_BYTES // 4):
-                total += np.bincount(entropy_levels(data[bounds[first] : bounds[end]]), minlength=LEVELS)
+                levels = entropy_levels(data[bounds[first] : bounds[end]])
+                # Windows that reach into the next text count as none.
+                text_end = np.repeat(bounds[first + 1 : end + 1], np.diff(bounds[first : end + 1]))[: len(levels)]
+                inside = np.arange(len(levels)) + bounds[first] + WINDOW <= text_end
+                total += np.bincount(levels[inside], minlength=LEVELS)
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found, pa.int32()), pa.array(total[found])], names=["level", "n"])
 

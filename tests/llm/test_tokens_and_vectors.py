@@ -97,6 +97,17 @@ def test_fingerprints_follow_the_next_document(documents, prose):
     assert all(found[3 * i]["near_edited"] > 0.4 > 0.3 > found[3 * i]["near_next"] for i in range(13))
 
 
+def test_level_ranks_count_windows_within_texts_only(documents, prose):
+    texts = [prose(i, 12) + "x" * (i % 5) for i in range(60)] + [None, "", "short", "y" * fingerprints.WINDOW]
+    totals = np.zeros(fingerprints.LEVELS, np.int64)
+    for text in texts:
+        levels = fingerprints.entropy_levels(np.frombuffer((text or "").encode(), np.uint8))
+        totals += np.bincount(levels, minlength=fingerprints.LEVELS)
+    expected = np.argsort(np.argsort(totals, kind="stable"), kind="stable")
+    for parts in (1, 7):
+        assert list(fingerprints.level_ranks(documents(list(enumerate(texts))).repartition(parts))) == list(expected)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     values = rng.normal(size=(300, 10)).round(1)
