@@ -365,9 +365,10 @@ GROUP BY snapshot_dt"""
 
 SNAPSHOT_METRICS_12_MONTHS_SQL = _with(*_DOMAIN_CHAIN, _months(12), _CUBE_KEYS) + _METRICS
 
-CUSTOMER_CANCELLATIONS_BY_MONTH_SQL = _with(
-    _CUSTOMERS_CREATED, _PROFILE_STATES, _CUSTOMER_VERSIONS
-) + f"""SELECT CAST(date_trunc('month', dw_valid_to) AS DATE) AS month_start_dt,
+# Common table expressions up to the customer versions, for further ones or a query to follow.
+CUSTOMER_VERSIONS_CTES = _with(_CUSTOMERS_CREATED, _PROFILE_STATES, _CUSTOMER_VERSIONS).rstrip()
+
+CUSTOMER_CANCELLATIONS_BY_MONTH_SQL = CUSTOMER_VERSIONS_CTES + " " + f"""SELECT CAST(date_trunc('month', dw_valid_to) AS DATE) AS month_start_dt,
        COUNT(DISTINCT customer_id) AS canceled_customers
 FROM customer_versions
 WHERE is_current = 1 AND dw_valid_to <> {OPEN}
