@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronomart.plans import mart, semantic
+from chronomart.plans import descriptions, mart, semantic
 from chronomart.plans.star import OUTPUTS, StarSchema
 from chronomart.sources.reader import Sources, read_sources
 from chronomart.sources.sinks import FileSystem, TableStore, publish_view
@@ -45,6 +45,10 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType(), False),
     ]
 )
+CATALOG_SCHEMA = (
+    "output_name string, kind string, column_position int, column_name string, data_type string, output_description string,"
+    " column_description string"
+)
 RESUME_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [T.StructField("rebuilt", T.IntegerType(), False)])
 
 
@@ -61,6 +65,12 @@ def build_token(build_ts: dt.datetime) -> str:
     return f"b{time.time_ns():020d}-{build_ts.strftime('%Y%m%dT%H%M%S%fZ')}"
 
 
+def store_output(store: TableStore, name: str, df: DataFrame, build: str | None = None) -> str:
+    """Write the output ``name`` with its descriptions; return the new version."""
+    meta = {"build": build, "description": descriptions.OUTPUTS[name]}
+    return store.write_version(name, descriptions.with_descriptions(name, df), PARTITIONING.get(name), meta)
+
+
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -127,7 +137,7 @@ class Build:
 
     def _publish(self, name: str, df: DataFrame) -> DataFrame:
         store = self._store(name)
-        version = store.write_version(name, df, PARTITIONING.get(name), {"build": self.token})
+        version = store_output(store, name, df, self.token)
         self._versions[name] = version
         return publish_view(store.read_version(name, version), name)
 
@@ -192,23 +202,49 @@ def build_resume(spark: SparkSession, source_dir: str, root: str | None = None,
     return spark.createDataFrame(build.run(), RESUME_SCHEMA)
 
 
-def open_mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Make all outputs of the mart under ``root`` readable by name in this session.
-
-    Shows the latest finished build, and tables replaced on their own since. Nothing is computed or
-    changed, and a build that has not finished is never seen. Fails if none has finished.
-    """
+def _visible(spark: SparkSession, root: str) -> dict[str, tuple[TableStore, str, dict]]:
+    """Where each output of the latest finished build is stored: store, version and its metadata."""
     fs, tables = FileSystem(spark, root), TableStore(spark, root)
     finished = [t for t in fs.list_names(f"{root}/_builds") if fs.exists(f"{root}/_builds/{t}/_finished")]
     if not finished:
         raise FileNotFoundError(f"no finished build under {root}")
     stages = TableStore(spark, f"{root}/_stages/{finished[-1]}")
-    outputs = {}
+    found = {}
     for name, kind in OUTPUTS:
         store = tables if kind == "table" else stages
-        seen = [version for version, meta in store.versions(name) if meta.get("build") in (None, *finished)]
-        outputs[name] = publish_view(store.read_version(name, seen[-1]), name)
-    return outputs
+        version, meta = next((v, m) for v, m in store.versions(name) if m.get("build") in (None, *finished))
+        found[name] = store, version, meta
+    return found
+
+
+def open_mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Make all outputs of the mart under ``root`` readable by name in this session.
+
+    Shows the latest finished build, and tables replaced on their own since. Nothing is computed or
+    changed, and a build that has not finished is never seen. Fails if none has finished.
+    """
+    return {name: publish_view(store.read_version(name, version), name) for name, (store, version, _) in _visible(spark, root).items()}
+
+
+def _finished_mart(spark: SparkSession, source_dir: str, root: str) -> dict[str, DataFrame]:
+    """The finished mart under ``root``; if there is none, it is built first."""
+    try:
+        return open_mart(spark, root)
+    except FileNotFoundError:
+        run_full_build(spark, read_sources(spark, source_dir), root)
+        return open_mart(spark, root)
+
+
+def mart_catalog(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every column of the finished mart with its type and meaning, as stored with the outputs."""
+    root = root or default_root(spark, source_dir)
+    _finished_mart(spark, source_dir, root)
+    rows = [
+        (name, KINDS[name], place, field.name, field.dataType.simpleString(), meta["description"], field.metadata["comment"])
+        for name, (store, version, meta) in _visible(spark, root).items()
+        for place, field in enumerate(store.read_version(name, version).schema, 1)
+    ]
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)
 
 
 def opened_outputs(spark: SparkSession, root: str) -> DataFrame:
@@ -223,11 +259,18 @@ def opened_outputs(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def mart_open(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Open the finished mart of ``source_dir`` in a new session and report each output; see ``open_mart``."""
+    root = root or default_root(spark, source_dir)
+    _finished_mart(spark, source_dir, root)
+    return opened_outputs(spark.newSession(), root)
+
+
 def write_mart_table(spark: SparkSession, source_dir: str, name: str, root: str | None = None) -> DataFrame:
     """Compute the mart table ``name`` from the sources, replace it, and return the stored rows."""
     star = StarSchema(spark, read_sources(spark, source_dir), build_ts=now_utc())
     tables = TableStore(spark, root or default_root(spark, source_dir))
-    return tables.write(name, star.get(name), PARTITIONING.get(name))
+    return tables.read_version(name, store_output(tables, name, star.get(name)))
 
 
 def mart_table_rebuild(spark: SparkSession, source_dir: str, name: str = "dim_customers",
@@ -240,41 +283,32 @@ def mart_table_rebuild(spark: SparkSession, source_dir: str, name: str = "dim_cu
     if name not in MART_TABLES:
         raise ValueError(f"{name!r} is not one of the mart tables {MART_TABLES}")
     root = root or default_root(spark, source_dir)
-    sources = read_sources(spark, source_dir)
-    try:
-        stored = open_mart(spark, root)
-    except FileNotFoundError:
-        run_full_build(spark, sources, root)
-        stored = open_mart(spark, root)
-    star = StarSchema(spark, sources, build_ts=now_utc())
+    stored, tables = _finished_mart(spark, source_dir, root), TableStore(spark, root)
+    star = StarSchema(spark, read_sources(spark, source_dir), build_ts=now_utc())
     star.preload = lambda wanted: stored[wanted] if wanted in MART_TABLES and wanted != name else None
-    stored[name] = publish_view(TableStore(spark, root).write(name, star.get(name), PARTITIONING.get(name)), name)
+    stored[name] = publish_view(tables.read_version(name, store_output(tables, name, star.get(name))), name)
     rows = [(table, stored[table].count(), int(table == name)) for table in MART_TABLES]
     return spark.createDataFrame(rows, "output_name string, row_count long, rebuilt int")
 
 
 def rebuild_cube(spark: SparkSession, root: str, months: int = 24) -> DataFrame:
-    """Recompute the snapshot cube from the stored mart tables and replace only that table."""
-    tables = TableStore(spark, root)
+    """Recompute the snapshot cube from the mart tables of the finished build and replace only that table."""
+    stored, tables = open_mart(spark, root), TableStore(spark, root)
     cube = mart.cube_customers_snapshots(
-        tables.read("fact_domains"),
-        tables.read("dim_customers_domain_groups_history_bridge"),
-        tables.read("dim_customers_history"),
-        tables.read("dim_product_specs"),
+        stored["fact_domains"],
+        stored["dim_customers_domain_groups_history_bridge"],
+        stored["dim_customers_history"],
+        stored["dim_product_specs"],
         months,
     )
     name = "cube_customers_snapshots_last_24m"
-    return tables.write(name, cube, PARTITIONING.get(name))
+    return publish_view(tables.read_version(name, store_output(tables, name, cube)), name)
 
 
 def cube_rebuild(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the cube of the build root of ``source_dir``, building the marts first if absent."""
+    """Rebuild the cube of the mart of ``source_dir``, building the mart first if there is none."""
     root = root or default_root(spark, source_dir)
-    tables = TableStore(spark, root)
-    needed = ["fact_domains", "dim_customers_domain_groups_history_bridge",
-              "dim_customers_history", "dim_product_specs"]
-    if not all(tables.exists(name) for name in needed):
-        run_full_build(spark, read_sources(spark, source_dir), root)
+    _finished_mart(spark, source_dir, root)
     return rebuild_cube(spark, root)
 
 

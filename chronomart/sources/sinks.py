@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
@@ -96,43 +98,52 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits(self, name: str) -> list[dict]:
-        folder = f"{self.table_dir(name)}/{_COMMITS}"
-        names = [c for c in self.fs.list_names(folder) if not c.startswith(".")]
-        return [json.loads(self.fs.read_text(f"{folder}/{c}")) for c in names]
+    def _commit_names(self, name: str) -> list[str]:
+        return [c for c in self.fs.list_names(f"{self.table_dir(name)}/{_COMMITS}") if not c.startswith(".")]
+
+    def _commit(self, name: str, commit: str) -> dict:
+        return json.loads(self.fs.read_text(f"{self.table_dir(name)}/{_COMMITS}/{commit}"))
+
+    def _version_commit(self, name: str, version: str) -> dict:
+        """The commit that published ``version``; it bears the same token."""
+        return self._commit(name, version.removeprefix("v-"))
+
+    def _current(self, name: str) -> dict | None:
+        names = self._commit_names(name)
+        return self._commit(name, names[-1]) if names else None
 
     def current_version(self, name: str) -> str | None:
-        commits = self._commits(name)
-        return commits[-1]["version"] if commits else None
+        commit = self._current(name)
+        return commit["version"] if commit else None
 
     def current_meta(self, name: str) -> dict | None:
         """The metadata recorded with the current version, if any."""
-        commits = self._commits(name)
-        return commits[-1].get("meta") if commits else None
+        commit = self._current(name)
+        return commit.get("meta") if commit else None
 
-    def versions(self, name: str) -> list[tuple[str, dict]]:
-        """Every committed version, oldest first, with the metadata recorded with it."""
-        return [(c["version"], c.get("meta") or {}) for c in self._commits(name)]
+    def versions(self, name: str) -> Iterator[tuple[str, dict]]:
+        """Every committed version, newest first, with the metadata recorded with it."""
+        for commit in reversed(self._commit_names(name)):
+            found = self._commit(name, commit)
+            yield found["version"], found.get("meta") or {}
 
     def make_current(self, name: str, version: str) -> None:
         """Let readers see the committed ``version`` again if another one has replaced it since."""
-        commits = self._commits(name)
-        if commits[-1]["version"] != version:
-            commit = next(c for c in commits if c["version"] == version)
+        if self.current_version(name) != version:
+            commit = self._version_commit(name, version)
             self.fs.create_new(f"{self.table_dir(name)}/{_COMMITS}/{_sortable_token()}", json.dumps(commit))
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
     def read_version(self, name: str, version: str) -> DataFrame:
-        """Read one committed version with the schema recorded at commit time."""
-        schema = next(
-            (c.get("schema") for c in self._commits(name) if c["version"] == version), None
-        )
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
-        return reader.parquet(f"{self.table_dir(name)}/{version}")
+        """Read one committed version with the schema recorded at commit time.
+
+        Columns that partition the files come back in their place and with their comments, too.
+        """
+        schema = T.StructType.fromJson(json.loads(self._version_commit(name, version)["schema"]))
+        stored = self.spark.read.schema(schema).parquet(f"{self.table_dir(name)}/{version}")
+        return stored.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema])
 
     def read(self, name: str) -> DataFrame:
         version = self.current_version(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from collections import Counter
 
@@ -127,14 +128,35 @@ def test_a_finished_mart_opens_in_a_new_session(spark, tiny_dir, tmp_path, monke
     original = B.Build._record
 
     def stop(self, name, info):
-        if name == "fact_domains":
+        if name == "dim_customers":
             raise Crash(name)
         return original(self, name, info)
 
     monkeypatch.setattr(B.Build, "_record", stop)
+    fewer = read_sources(spark, tiny_dir)
+    fewer = dataclasses.replace(fewer, domain_versions=fewer.domain_versions.where("domain_id % 4 = 0"))
     with pytest.raises(Crash):
-        B.full_build(spark, tiny_dir, root=root)
+        B.run_full_build(spark, fewer, root)
     assert B.opened_outputs(spark.newSession(), root).collect() == opened
+    # Nor does it reach a cube that is rebuilt in the meantime.
+    monkeypatch.setattr(B.Build, "_record", original)
+    cube = {r.output_name: r.row_count for r in opened}["cube_customers_snapshots_last_24m"]
+    assert B.cube_rebuild(spark, tiny_dir, root).count() == cube
+
+
+def test_the_catalog_comes_from_the_stored_tables(spark, tiny_dir, reference_build):
+    root, _ = reference_build
+    catalog = B.mart_catalog(spark.newSession(), tiny_dir, root).collect()
+    assert len(catalog) == 160 and len({(r.output_name, r.column_name) for r in catalog}) == 160
+    assert all(r.output_description.strip() and r.column_description.strip() for r in catalog)
+    facts = [r for r in catalog if r.output_name == "fact_domains"]
+    assert [(r.column_position, r.column_name, r.data_type) for r in facts][-3:] == [
+        (11, "ends_at", "date"), (12, "dw_created_at", "timestamp"), (13, "dw_updated_at", "timestamp"),
+    ]
+    # Whoever reads a table's files, by whatever means, finds the same texts.
+    version = TableStore(spark, root).current_version("fact_domains")
+    plain = spark.newSession().read.parquet(f"{root}/fact_domains/{version}").schema
+    assert [f.metadata["comment"] for f in plain] == [r.column_description for r in facts]
 
 
 def test_one_table_is_rebuilt_from_the_stored_others(spark, tiny_dir, tmp_path, reference_build):
@@ -144,7 +166,7 @@ def test_one_table_is_rebuilt_from_the_stored_others(spark, tiny_dir, tmp_path,
     report = B.mart_table_rebuild(spark, tiny_dir, root=root).collect()
     assert [r.output_name for r in report if r.rebuilt] == ["dim_customers"] and len(report) == 9
     got, ref = TableStore(spark, root), TableStore(spark, reference_build[0])
-    assert {name: len(got.versions(name)) for name in B.MART_TABLES} == {
+    assert {name: len(list(got.versions(name))) for name in B.MART_TABLES} == {
         name: 1 + (name == "dim_customers") for name in B.MART_TABLES
     }
     audit = ("dw_created_at", "dw_updated_at")
