@@ -12,8 +12,13 @@ short sketches prove them too different are left out, and all others are compare
 join loses no link and reports no false one.
 
 Equal sets are merged first. Sets that share two of three minimum hashes are compared with one
-representative, which joins most of a large group of near copies with one comparison each; after
-that, only candidates from different groups need comparing.
+representative, which joins most of a large group of near copies with one comparison each.
+
+What is left meets groups, not their members: a set is compared with the representative of a group
+that it shares a key with. How far two sets are from the same representative, and how many of these
+differences they share, tells exactly how similar they are. If they share none, the member with the
+largest margin decides for the whole group; only members that share a difference are looked up. The
+work for a group thus grows with its size, not with its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.llm.components import connected_components
@@ -176,8 +181,9 @@ def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFra
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those whose sketches differ more than similar sets can.
+    """``pairs`` of a set ``x`` and a group's representative ``y``, without groups too far away.
 
+    ``reach`` is the largest difference that a member of the group bridges, weighted like the rest.
     Sketches are much smaller than sets, so most chance candidates cost little.
     """
 
@@ -187,14 +193,15 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             differing = np.array([
                 _differing(a[of_a[i] : of_a[i + 1]], b[of_b[i] : of_b[i + 1]]) for i in range(batch.num_rows)
             ], np.int64)
-            keep = differing * (100 + percent) <= batch.column(2).to_numpy() * (100 - percent)
+            keep = differing * (100 + percent) <= batch.column(2).to_numpy()
             yield batch.select(["x", "y"]).filter(pa.array(keep))
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(name), F.col("n").cast("long").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
 
     joined = pairs.join(side("x"), "x").join(side("y"), "y")
-    return joined.select("x", "y", F.col("n_x") + F.col("n_y"), "sketch_x", "sketch_y").mapInArrow(screen, "x long, y long")
+    bridged = F.col("n_x") * (100 - percent) + F.col("reach")
+    return joined.select("x", "y", bridged, "sketch_x", "sketch_y").mapInArrow(screen, "x long, y long")
 
 
 def _involved(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -225,27 +232,114 @@ def _involved(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return sets.select("doc_id", "members", cell("doc_id").alias("cell")).mapInArrow(keep, "doc_id long, members binary")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``x``, ``y``) whose sets are as similar as asked for."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``x`` and ``y`` of ``pairs`` with their sets."""
     pairs = cut_lineage(pairs)
     sets = _involved(sets, pairs)
 
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"set_{name}"))
+
+    return pairs.join(side("x"), "x").join(side("y"), "y").select("x", "y", "set_x", "set_y")
+
+
+def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``x``, ``y``) with the sizes of their sets and in how many shingles they differ."""
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [utf8(batch.column(i)) for i in (2, 3)]
-            keep = []
+            apart = []
             for i in range(batch.num_rows):
-                a, b = (data[at[i] : at[i + 1]].view(np.uint32) for data, at in sides)
-                both = np.sort(np.concatenate([a, b]))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
+                both = np.sort(np.concatenate([data[at[i] : at[i + 1]].view(np.uint32) for data, at in sides]))
+                apart.append(len(both) - 2 * int(np.count_nonzero(both[1:] == both[:-1])))
+            sizes = [pa.array(np.diff(at) // 4, pa.int64()) for _, at in sides]
+            yield pa.record_batch([batch.column(0), batch.column(1), *sizes, pa.array(apart, pa.int64())],
+                                  names=["x", "y", "n_x", "n_y", "apart"])
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"set_{name}"))
+    return _with_sets(pairs, sets).mapInArrow(compare, "x long, y long, n_x long, n_y long, apart long")
 
-    joined = pairs.join(side("x"), "x").join(side("y"), "y").select("x", "y", "set_x", "set_y")
-    return joined.mapInArrow(compare, "x long, y long")
+
+def differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles that only one set of each pair has: ``x``, ``y``, ``shingle``."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [utf8(batch.column(i)) for i in (2, 3)]
+            found = [np.setxor1d(*(data[at[i] : at[i + 1]].view(np.int32) for data, at in sides)) for i in range(batch.num_rows)]
+            row = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            yield pa.record_batch([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                                   pa.array(np.concatenate([np.zeros(0, np.int32), *found]))], names=["x", "y", "shingle"])
+
+    return _with_sets(pairs, sets).mapInArrow(compare, "x long, y long, shingle int")
+
+
+def _margin(n: str, apart: str, percent: int) -> Column:
+    """What a set adds to the balance of a pair, given its distance from their representative.
+
+    Two sets are similar if their margins and ``2 * (100 + percent)`` for each difference that they
+    share add up to 0 or more.
+    """
+    return F.col(n) * (100 - percent) - F.col(apart) * (100 + percent)
+
+
+def _placed(classes: DataFrame, groups: DataFrame, compared: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every set with its group and its distance from the representative, and what the groups are like.
+
+    The representative is the smallest member; a set of its own is a group of one. Groups are
+    numbered by size in ``rank``.
+    """
+    to_first = groups.where("node != component").select(F.col("component").alias("x"), F.col("node").alias("y"))
+    known = compared.select("x", "y", "apart")
+    others = distances(to_first.join(known, ["x", "y"], "left_anti"), sets).select("x", "y", "apart")
+    apart = to_first.join(known, ["x", "y"]).union(others).select(F.col("y").alias("doc_id"), F.col("x").alias("first"), "apart")
+    placed = classes.select("doc_id", "n").join(apart, "doc_id", "left").select(
+        "doc_id", "n", F.coalesce("first", "doc_id").alias("part"), F.coalesce("apart", F.lit(0)).alias("apart")
+    ).withColumn("margin", _margin("n", "apart", percent))
+    placed = cut_lineage(placed)
+    parts = placed.groupBy("part").agg(
+        F.count("*").alias("size"), F.max("margin").alias("best"),
+        F.max(F.col("margin") + F.col("apart") * 2 * (100 + percent)).alias("reach"),
+    )
+    return placed, cut_lineage(parts.orderBy("size", "part").withColumn("rank", F.monotonically_increasing_id()))
+
+
+def _meetings(entries: DataFrame, percent: int) -> DataFrame:
+    """Which sets share a key with which larger groups: ``x`` and the group's ``rank``.
+
+    ``entries`` has a row for each key of each set. What is left of a set from a shingle on bounds
+    what two sets share that first meet there.
+    """
+    spare = F.col("left") * (100 + percent) - F.col("n") * percent
+    ends = entries.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("bottom")).where("top != bottom")
+    met = entries.withColumn("spare", spare).join(ends.select("key", "top"), "key")
+    of_group = met.groupBy("key", F.col("rank").alias("to")).agg(F.max("spare").alias("most_spare"), F.min("n").alias("least_n"))
+    # Sets of the largest group under a key have no larger one to meet.
+    return (
+        met.where("rank < top").join(of_group, "key")
+        .where((F.col("rank") < F.col("to")) & (F.col("most_spare") >= F.col("n") * percent) & (F.col("spare") >= F.col("least_n") * percent))
+        .select(F.col("doc_id").alias("x"), F.col("to").alias("rank")).distinct()
+    )
+
+
+def _links_by_difference(pending: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets and members of a group that share differences from its representative.
+
+    ``pending`` has the set ``x``, the group ``y``, and the set's ``apart`` and ``margin`` toward it.
+    """
+    weight = 2 * (100 + percent)
+    members = placed.where("apart > 0").join(pending.select(F.col("y").alias("part")).distinct(), "part", "left_semi")
+    inside = members.select(F.col("doc_id").alias("x"), F.col("part").alias("y"), "apart", "margin", F.lit(True).alias("member"))
+    sides = cut_lineage(pending.select("x", "y", "apart", "margin", F.lit(False).alias("member")).union(inside))
+    rows = cut_lineage(differences(sides.select("x", "y"), sets).join(sides, ["x", "y"]))
+    a, b = rows.where("not member").alias("a"), rows.where("member").alias("b")
+    total = F.col("a.margin") + F.col("b.margin")
+    within_reach = total + F.least("a.apart", "b.apart") * weight >= 0
+    return (
+        a.join(b, (F.col("a.y") == F.col("b.y")) & (F.col("a.shingle") == F.col("b.shingle")) & within_reach)
+        .groupBy(F.col("a.x").alias("x"), F.col("b.x").alias("y"), F.col("a.y").alias("part")).agg((F.min(total) + F.count("*") * weight).alias("balance"))
+        .where("balance >= 0").select("x", "y")
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -271,26 +365,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         lows = [f"low_{i}", f"low_{(i + 1) % 3}"]
         first = classes.groupBy(*lows).agg(F.min("doc_id").alias("x"), F.count("*").alias("size")).where("size > 1")
         stars.append(classes.join(first, lows).select("x", F.col("doc_id").alias("y")).where("x != y"))
-    near = cut_lineage(similar(stars[0].union(stars[1]).union(stars[2]).distinct(), known, percent))
+    compared = cut_lineage(distances(stars[0].union(stars[1]).union(stars[2]).distinct(), known))
+    near = compared.where((F.col("n_x") + F.col("n_y")) * (100 - percent) >= F.col("apart") * (100 + percent))
     groups = cut_lineage(connected_components(near))
+    placed, parts = _placed(classes, groups, compared, known, percent)
 
     entries = (
         candidate_keys(known, shingle_counts(known), percent)
-        .join(classes.select("doc_id"), "doc_id")
-        .join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("part"), F.posexplode("keys").alias("place", "key"))
-        # What is left of the set from this shingle on bounds what two sets share that first meet here.
+        .join(placed.join(parts, "part").select("doc_id", "rank"), "doc_id")
+        .select("doc_id", "n", "rank", F.posexplode("keys").alias("place", "key"))
         .withColumn("left", F.when(F.col("key") < 0, F.col("n")).otherwise(F.col("n") - F.col("place")))
     )
-    a, b = entries.alias("a"), entries.alias("b")
-    enough_left = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
-    pairs = (
-        a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-               & (F.col("a.part") != F.col("b.part")) & enough_left)
-        .select(F.col("a.doc_id").alias("x"), F.col("b.doc_id").alias("y")).distinct()
-    )
-    further = similar(_plausible(pairs, known, percent), known, percent)
-    joined = connected_components(further.union(groups.select("node", "component")))
+    meetings = _meetings(entries, percent).join(parts, "rank").select("x", F.col("part").alias("y"), "reach")
+    met = distances(_plausible(meetings, known, percent), known).withColumn("margin", _margin("n_x", "apart", percent))
+    met = cut_lineage(met.join(parts.select(F.col("part").alias("y"), "size", "best", "reach"), "y"))
+    joined = cut_lineage(connected_components(met.where("margin + best >= 0").select("x", "y").union(groups.select("node", "component"))))
+
+    # Sets that only a shared difference can link to a group that they are not in yet.
+    open_ends = met.where((F.col("margin") + F.col("best") < 0) & (F.col("size") > 1) & (F.col("margin") + F.col("reach") >= 0))
+    of = [joined.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in ("x", "y")]
+    pending = cut_lineage(open_ends.join(of[0], "x", "left").join(of[1], "y", "left").where("not of_x <=> of_y").select("x", "y", "apart", "margin"))
+    if not pending.isEmpty():
+        joined = connected_components(_links_by_difference(pending, placed, known, percent).union(joined))
     named = classes.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "key_a", "key_b", F.col("doc_id").alias("copy_of"), F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -74,6 +74,20 @@ def test_near_duplicates_equal_brute_force(documents, prose, width, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows, width, percent)
 
 
+def test_copies_of_copies_are_linked_by_the_differences_they_share(documents, prose):
+    rows, rng = [], random.Random(8)
+    for base in range(6):
+        words = prose(base, 80).split()
+        # Each copy has one more edit than the last, and only copies one edit apart are similar.
+        for _ in range(15):
+            words = list(words)
+            words[rng.randrange(len(words))] = "edit" + str(rng.random())
+            rows.append((rng.randrange(10**9), " ".join(words)))
+    rows.sort(key=lambda row: rng.random())
+    found = near_duplicate_groups(documents(rows), 4, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows, 4, 85)
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(5)
     for size, other_size in [(0, 0), (0, 9), (40, 40), (900, 1100), (6000, 900), (6000, 6000)]:
