@@ -100,17 +100,22 @@ def _scored(binned: DataFrame, labelled: DataFrame, scored_too: DataFrame) -> Da
 
     alone = _sigmoid(evidence + _logit(F.lit(overall)))
     paths = cut_lineage(binned.groupBy("host", "path").agg(F.sum(alone).alias("good"), F.count("*").alias("n")))
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    weight = _strength(hosts, F.lit(overall))
-    host_rate = (F.col("good") + weight * overall) / (F.col("n") + weight)
-    hosts = hosts.select(F.col("host").alias("of_host"), host_rate.alias("host_rate"))
+    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
+    host_weight = _strength(hosts.select(F.col("host_good").alias("good"), F.col("host_n").alias("n")), F.lit(overall))
+    hosts = hosts.withColumnRenamed("host", "of_host")
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-    weight = _strength(paths, F.col("host_rate"))
-    path_rate = (F.col("good") + weight * F.col("host_rate")) / (F.col("n") + weight)
-    paths = paths.select("of_host", F.col("path").alias("of_path"), "host_rate", path_rate.alias("path_rate"))
+
+    def shrunk(good: Column, n: Column, weight: float, prior: Column) -> Column:
+        return (good + weight * prior) / (n + weight)
+
+    path_weight = _strength(paths, shrunk(F.col("host_good"), F.col("host_n"), host_weight, F.lit(overall)))
+    sums = paths.select("of_host", F.col("path").alias("of_path"), "host_good", "host_n", F.col("good").alias("path_good"), F.col("n").alias("path_n"))
     same = F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
+    # A document's own evidence counts once, so its site and path tell only of the others.
     return (
-        scored_too.join(paths, same).withColumn("evidence", evidence)
+        scored_too.join(sums, same).withColumn("evidence", evidence).withColumn("own", alone)
+        .withColumn("host_rate", shrunk(F.col("host_good") - F.col("own"), F.col("host_n") - 1, host_weight, F.lit(overall)))
+        .withColumn("path_rate", shrunk(F.col("path_good") - F.col("own"), F.col("path_n") - 1, path_weight, F.col("host_rate")))
         .withColumn("score", _sigmoid(F.col("evidence") + _logit(F.col("path_rate"))))
     )
 
