@@ -4,13 +4,15 @@ Documents are first summed by the set of sources they belong to. A minimum-cost
 words of each set to the quotas of its sources. Taking a set's words a second or third time costs
 more than taking fresh ones (a convex cost), so repetition happens only where quotas call for it and
 is spread evenly. Finally, documents are selected in the order of a seeded hash, up to the amount of
-their set; the cut is found from sums over ranges of the hash, never by sorting a whole set.
+their set; the cut is found from sums over ranges of the hash, never by sorting a whole set. Where a
+document is too long for what is left, shorter ones further on take its place.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 # Each set's documents fall into 2**16 ranges of the hash, of which one is searched.
 _RANGE_BITS = 48
+_FIRST, _LAST = -(2**63), 2**63 - 1
+# How often gaps are filled with shorter documents before a last one may go beyond the amount.
+_PASSES = 4
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float], repeats: int) -> dict[str | None, float]:
@@ -93,6 +98,72 @@ def words_in(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+class Stretch(NamedTuple):
+    """Documents of up to ``most`` words whose places are beyond ``after`` and not beyond ``last``."""
+
+    after: int
+    last: int
+    most: int
+
+
+def _fill(sized: DataFrame, wanted: dict[tuple, tuple[int, int]]) -> dict[tuple, tuple[int, int | None, int]]:
+    """Take documents in order of their places while they fit.
+
+    ``wanted`` has the words to take from each set and the place to start after; documents longer than
+    that are passed over. Returns the last place taken, the place of the first document that doesn't
+    fit, if any, and the words taken.
+    """
+    spark, span = sized.sparkSession, F.shiftright("place", _RANGE_BITS)
+    table = F.broadcast(spark.createDataFrame([(list(m), *x) for m, x in wanted.items()], "sources array<string>, part long, after long"))
+    rows = sized.join(table, "sources").where("place > after and size <= part").withColumn("span", span)
+    ranges = rows.groupBy("sources", "part", "span").agg(F.sum("size").alias("size"))
+    upto = F.sum("size").over(Window.partitionBy("sources").orderBy("span"))
+    found = ranges.withColumn("upto", upto).groupBy("sources").agg(
+        F.max("upto").alias("all"), F.min(F.when(F.col("upto") > F.col("part"), F.struct("span", (F.col("upto") - F.col("size")).alias("before")))).alias("cut")
+    ).collect()
+    result = {tuple(r["sources"]): (_LAST, None, r["all"]) for r in found if r["cut"] is None}
+    cuts = [(r["sources"], r["cut"]["span"], r["cut"]["before"]) for r in found if r["cut"] is not None]
+    if cuts:
+        within = rows.join(F.broadcast(spark.createDataFrame(cuts, "sources array<string>, span long, before long")), ["sources", "span"])
+        upto = F.col("before") + F.sum("size").over(Window.partitionBy("sources").orderBy("place"))
+        fits = F.col("upto") <= F.col("part")
+        for r in within.withColumn("upto", upto).groupBy("sources", "before").agg(
+            F.min(F.when(~fits, F.col("place"))).alias("next"), F.max(F.when(fits, F.col("upto"))).alias("taken")
+        ).collect():
+            result[tuple(r["sources"])] = r["next"] - 1, r["next"], r["before"] if r["taken"] is None else r["taken"]
+    return result
+
+
+def _select(sized: DataFrame, parts: dict[tuple, int]) -> dict[tuple, list[Stretch]]:
+    """Which documents of each set to take, so that their words come near ``parts``.
+
+    Where a document doesn't fit, later and shorter ones fill the gap. A last document may go beyond
+    the amount if that comes nearer to it.
+    """
+    chosen: dict[tuple, list[Stretch]] = {members: [] for members in parts}
+    wanted = {members: (part, _FIRST) for members, part in parts.items() if part > 0}
+    gaps = {members: part for members, (part, _) in wanted.items()}
+    for _ in range(_PASSES):
+        filled = _fill(sized, wanted) if wanted else {}
+        following = {}
+        for members, (last, beyond, words) in filled.items():
+            part, after = wanted[members]
+            chosen[members].append(Stretch(after, last, part))
+            gaps[members] = part - words
+            if beyond is not None and gaps[members] * 1000 > parts[members]:
+                following[members] = gaps[members], beyond
+        wanted = following
+    left = [(list(m), gap, [tuple(x) for x in chosen[m]]) for m, gap in gaps.items() if gap * 1000 > parts[m]]
+    if left:
+        table = sized.sparkSession.createDataFrame(left, "sources array<string>, gap long, chosen array<struct<after: long, last: long, most: long>>")
+        taken = F.exists("chosen", lambda x: (F.col("place") > x["after"]) & (F.col("place") <= x["last"]) & (F.col("size") <= x["most"]))
+        nearer = sized.join(F.broadcast(table), "sources").where(~taken & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
+        best = nearer.groupBy("sources").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "place", "size")).alias("best"))
+        for r in best.collect():
+            chosen[tuple(r["sources"])].append(Stretch(r["best"]["place"] - 1, r["best"]["place"], r["best"]["size"]))
+    return chosen
+
+
 def mixing_plan(
     docs: DataFrame, sources: Column, weights: Sequence[float] = WEIGHTS, repeats: int = MOST_REPEATS, seed: int = 7
 ) -> DataFrame:
@@ -102,7 +173,7 @@ def mixing_plan(
     are the words of all documents; see ``source_targets``. Returns ``doc_id``, ``size`` in words,
     ``sources``, ``copies`` (0 to ``repeats``), and for each of its sources, in the same order,
     ``source_sizes`` and ``targets``. The same documents and seed give the same mix. Rows that repeat a ``doc_id`` are
-    taken alike. The driver gets one row for each distinct set of sources.
+    taken alike; rows without one are, too. The driver gets one row for each distinct set of sources.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     sized = cut_lineage(docs.select(
@@ -119,37 +190,15 @@ def mixing_plan(
         targets = {name: target * total / counted for name, target in targets.items()}
     taken = route_words(sets, targets, repeats)
 
-    spark = docs.sparkSession
-    amounts = spark.createDataFrame(
-        [(list(m), taken[m] // s if s else 0, taken[m] % s if s else 0) for m, s in sets.items()],
-        "sources array<string>, whole long, part long",
-    )
-    span = F.shiftright("place", _RANGE_BITS)
-    ranges = sized.groupBy("sources", span.alias("span")).agg(F.sum("size").alias("size"))
-    upto = F.sum("size").over(Window.partitionBy("sources").orderBy("span"))
-    crossing = (
-        ranges.withColumn("upto", upto).join(F.broadcast(amounts), "sources").where("upto > part")
-        .groupBy("sources", "whole", "part").agg(F.min_by(F.struct("span", (F.col("upto") - F.col("size")).alias("before")), "span").alias("cut"))
-    )
-    within = sized.withColumn("span", span).join(
-        F.broadcast(crossing.select("sources", "part", "cut.span", "cut.before")), ["sources", "span"]
-    )
-    upto = F.col("before") + F.sum("size").over(Window.partitionBy("sources").orderBy("place"))
-    # The document at the cut is taken if more than half of it fits.
-    last = within.select("sources", "place", "part", (upto - F.col("size") / 2).alias("middle")).where("middle <= part")
-    last = last.groupBy("sources").agg(F.max("place").alias("last"))
-    cuts = crossing.where("part > 0").join(last, "sources", "left").select(
-        "sources", F.coalesce("last", F.shiftleft(F.col("cut.span"), _RANGE_BITS) - 1).alias("last")
-    )
-    last_of = {tuple(r["sources"]): r["last"] for r in cuts.collect()}
-    plan = spark.createDataFrame(
-        [(list(m), taken[m] // s if s else 0, last_of.get(m), [float(targets[name]) for name in m], [sizes[name] for name in m])
-         for m, s in sets.items()],
-        "sources array<string>, whole long, last long, targets array<double>, source_sizes array<long>",
+    whole = {members: taken[members] // size if size else 0 for members, size in sets.items()}
+    chosen = _select(sized, {members: taken[members] - whole[members] * size for members, size in sets.items()})
+    plan = docs.sparkSession.createDataFrame(
+        [(list(m), whole[m], [tuple(x) for x in chosen[m]], [float(targets[name]) for name in m], [sizes[name] for name in m]) for m in sets],
+        "sources array<string>, whole long, chosen array<struct<after: long, last: long, most: long>>, targets array<double>, source_sizes array<long>",
     )
-    extra = F.coalesce(F.col("place") <= F.col("last"), F.lit(False)).cast("long")
+    fits = F.exists("chosen", lambda x: (F.col("place") > x["after"]) & (F.col("place") <= x["last"]) & (F.col("size") <= x["most"]))
     return sized.join(F.broadcast(plan), "sources").select(
-        "doc_id", "size", "sources", (F.col("whole") + extra).alias("copies"), "targets", "source_sizes"
+        "doc_id", "size", "sources", (F.col("whole") + fits.cast("long")).alias("copies"), "targets", "source_sizes"
     )
 
 
