@@ -26,6 +26,8 @@ LEVELS = 256
 FILTER_BITS = 2048
 FILTER_FEATURES = 128
 BITS_EACH = 5
+# Long texts are measured in parts of this size, which bounds the memory for them.
+_PART_BYTES = 1 << 20
 _CLASSES = np.arange(16, dtype=np.uint8)[:, None]
 # Bytes fall into 16 classes by their low bits, which tell the letters of a text apart best.
 _CLASS_OF = (np.arange(256) & 15).astype(np.uint8)
@@ -33,6 +35,9 @@ _CLASS_OF = (np.arange(256) & 15).astype(np.uint8)
 
 def entropy_levels(data: np.ndarray) -> np.ndarray:
     """The level of collision entropy of every window: 0 if all bytes are of one class, up to 255."""
+    if len(data) > _PART_BYTES + WINDOW:
+        # Parts overlap by all but one byte of a window, so each window is in one of them.
+        return np.concatenate([entropy_levels(data[at : at + _PART_BYTES + WINDOW - 1]) for at in range(0, len(data) - WINDOW + 1, _PART_BYTES)])
     if len(data) < WINDOW:
         return np.zeros(0, np.uint8)
     counts = np.zeros((16, len(data) + 1), np.uint8)
@@ -110,8 +115,9 @@ def _with_followers(docs: DataFrame) -> tuple[DataFrame, int]:
 
     The copies save a second shuffle: every row then finds the next one in its own range.
     """
-    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inner = docs.approxQuantile("doc_id", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
+    count = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # A table without rows has no quantiles, but needs two ranges like any other.
+    inner = docs.approxQuantile("doc_id", [i / count for i in range(1, count)], 0.1 / count) or [0.0]
     edges = [-float("inf"), *sorted(set(inner)), float("inf")]
     place = Bucketizer(splits=edges, inputCol="at", outputCol="range", handleInvalid="keep")
     placed = place.transform(docs.withColumn("at", F.col("doc_id").cast("double"))).withColumn("range", F.col("range").cast("int"))
