@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,17 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Longer wordings, with the number of character edits that they bear.
+# Longer wordings, with the number of character edits that they bear and the words that name the
+# licence, which bear none: an edited name is another licence's.
 NOTICES = {
-    "gnu general public license": ("gpl", 3),
-    "gnu lesser general public license": ("lgpl", 3),
-    "licensed under the apache license": ("apache", 3),
-    "released under the mit license": ("mit", 3),
-    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", 7),
-    "redistribution and use in source and binary forms": ("bsd", 4),
-    "creative commons attribution": ("cc-by", 3),
-    "mozilla public license": ("mpl", 2),
+    "gnu general public license": ("gpl", 3, "gnu"),
+    "gnu lesser general public license": ("lgpl", 3, "lesser"),
+    "licensed under the apache license": ("apache", 3, "apache"),
+    "released under the mit license": ("mit", 3, "mit"),
+    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", 7, ""),
+    "redistribution and use in source and binary forms": ("bsd", 4, ""),
+    "creative commons attribution": ("cc-by", 3, "commons"),
+    "mozilla public license": ("mpl", 2, "mozilla"),
 }
 
 # Everything but digits, letters and non-ASCII bytes separates words; capitals become small letters.
@@ -52,11 +54,13 @@ class Match(NamedTuple):
 
 
 class _Notice:
-    def __init__(self, wording: str, label: str, edits: int) -> None:
+    def __init__(self, wording: str, label: str, edits: int, name: str) -> None:
         self.label, self.edits, self.length = label, edits, len(wording)
         cuts = [round(i * len(wording) / (edits + 1)) for i in range(edits + 2)]
         self.seeds = [(at, wording[at:end].encode()) for at, end in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rf"(?b)(?<!\S)(?:{regex.escape(wording)}){{e<={edits}}}(?!\S)")
+        around = wording.split(name) if name else [wording]
+        parts = [rf"(?:{regex.escape(part)}){{e<={edits}}}" if part else "" for part in around]
+        self.pattern = regex.compile(rf"(?b)(?<!\S){name.join(parts)}(?!\S)")
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """Start, end and edits of the places in ``text``; of overlapping ones, the first."""
@@ -74,7 +78,8 @@ class _Notice:
                 low = end
             part = text[low:high].decode(errors="replace") if high > low else ""
             found = self.pattern.search(part)
-            if found:
+            # Each side of the name may use up all edits, but not both.
+            if found and sum(found.fuzzy_counts) <= self.edits:
                 start = low + len(part[: found.start()].encode())
                 end = start + len(found.group().encode())
                 yield start, end, sum(found.fuzzy_counts)
@@ -87,17 +92,22 @@ def scan(text: str | None) -> tuple[int, list[Match], list[Match]]:
     """The number of words of ``text``, the places of ``PHRASES``, and those of ``NOTICES``."""
     words = (text or "").encode().translate(_WORD_BYTES).split()
     line = b" " + b" ".join(words) + b" "
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+
+    def word_at(place: int) -> int:
+        return int(np.searchsorted(spaces, place))
+
     exact, fuzzy = [], []
     for phrase, label in PHRASES.items():
         wording = f" {phrase} ".encode()
         at = line.find(wording)
         while at >= 0:
-            exact.append(Match(label, line.count(b" ", 0, at), phrase.count(" ") + 1, 0, len(phrase)))
+            exact.append(Match(label, word_at(at), phrase.count(" ") + 1, 0, len(phrase)))
             at = line.find(wording, at + 1)
     for notice in _NOTICES:
         for start, end, edits in notice.find(line):
-            size = line.count(b" ", start, end) + 1
-            fuzzy.append(Match(notice.label, line.count(b" ", 0, start) - 1, size, edits, notice.length))
+            first = word_at(start)
+            fuzzy.append(Match(notice.label, first - 1, word_at(end) - first + 1, edits, notice.length))
     return len(words), exact, fuzzy
 
 

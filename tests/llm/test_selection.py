@@ -27,6 +27,15 @@ def test_quality_shrinks_sparse_sites_and_needs_no_labels(spark, documents, pros
     assert all(r["score"] == pytest.approx(0.5) for r in quality.quality_scores(docs, labels.limit(0)).collect())
 
 
+def test_sites_and_paths_tell_of_other_documents_only(spark, documents, prose):
+    docs = documents([(i, prose(i, 40) if i % 5 else "BUY!! " * 40) for i in range(40)]).withColumn("path", F.when(F.col("doc_id") == 7, "alone").otherwise("rest"))
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(30)], "doc_id long, quality int")
+    found = {r["doc_id"]: r for r in quality.quality_scores(docs, labels, path="path").collect()}
+    assert found[7]["path_rate"] == pytest.approx(found[7]["host_rate"])
+    # The others of a good document's site are worse than those of a bad one's.
+    assert found[8]["host_rate"] < found[10]["host_rate"]
+
+
 def test_targets_are_capped_and_shared_again():
     targets = mixing.source_targets({"a": 10, "b": 100, None: 100}, (5, 2, 1), 3)
     assert targets == {"a": 30.0, "b": pytest.approx(120), None: pytest.approx(60)}
@@ -45,9 +54,19 @@ def test_mix_comes_near_targets(spark, documents, prose):
     for name in ("a", "b"):
         own = [r for r in plan if r["sources"] == [name]]
         assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["targets"][0], abs=20)
+    # A long document at the cut makes way for shorter ones.
+    uneven = documents([(i, prose(i, 400 if i % 3 else 7)) for i in range(40)], "a").union(documents([(i, prose(i, 50)) for i in range(40, 90)], "b"))
+    plan = mixing.mixing_plan(uneven, F.array("source")).collect()
+    for name in ("a", "b"):
+        own = [r for r in plan if r["sources"] == [name]]
+        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["targets"][0], rel=0.03)
+
+
+def test_mixed_documents_are_those_of_the_plan(documents, prose):
+    docs = documents([(i, prose(i, 20)) for i in range(60)], "a").union(documents([(i, prose(i, 20)) for i in range(60, 200)], "b"))
     mixed = mixing.mixed_documents(docs, F.array("source"))
     assert mixed.columns == docs.columns
-    assert mixed.count() == sum(r["copies"] for r in plan)
+    assert mixed.count() == sum(r["copies"] for r in mixing.mixing_plan(docs, F.array("source")).collect())
 
 
 def test_toxicity_on_held_out_texts(documents, prose):
@@ -65,4 +84,8 @@ def test_licence_notices_exact_and_misspelt():
     assert words == 11 and [(m.label, m.word) for m in exact] == [("gpl", 7), ("mit", 1), ("mit", 3), ("mit", 5)]
     _, exact, fuzzy = licenses.scan("under the GNU Genral Publik License v3")
     assert not exact and [(m.label, m.word, m.words, m.edits) for m in fuzzy if m.label == "gpl"] == [("gpl", 2, 4, 2)]
+    # Made-up notices: other licences' names are no misspelling of this one's.
+    for other in ("bsd", "gpl", "isc", "mpl", "old"):
+        assert "mit" not in {m.label for side in licenses.scan(f"released under the {other} license")[1:] for m in side}
+    assert [m.label for m in licenses.scan("relesed undr the MIT licence")[2]] == ["mit"]
     assert licenses.scan(None) == (0, [], []) and licenses.scan("permit licenses")[1:] == ([], [])

@@ -97,6 +97,29 @@ def test_fingerprints_follow_the_next_document(documents, prose):
     assert all(found[3 * i]["near_edited"] > 0.4 > 0.3 > found[3 * i]["near_next"] for i in range(13))
 
 
+def test_fingerprints_with_few_rows_and_one_partition(spark, documents, prose):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [(i, prose(i, 30)) for i in range(5)]
+    whole = sorted(fingerprints.fingerprint_report(documents(rows)).collect())
+    try:
+        for count in ("1", partitions):
+            spark.conf.set("spark.sql.shuffle.partitions", count)
+            assert sorted(fingerprints.fingerprint_report(documents(rows)).collect()) == whole
+            assert fingerprints.fingerprint_report(documents(rows).limit(0)).count() == 0
+            only = fingerprints.fingerprint_report(documents(rows[:1])).collect()
+            assert [(r["doc_id"], r["near_next"]) for r in only] == [(0, 1.0)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_long_texts_are_measured_in_parts(monkeypatch):
+    data = np.random.default_rng(4).integers(97, 123, 5000).astype(np.uint8)
+    whole = fingerprints.entropy_levels(data)
+    monkeypatch.setattr(fingerprints, "_PART_BYTES", 700)
+    for size in (63, 64, 763, 764, 765, 1400, 1463, 1464, 5000):
+        assert list(fingerprints.entropy_levels(data[:size])) == list(whole[: max(0, size - 63)])
+
+
 def test_level_ranks_count_windows_within_texts_only(documents, prose):
     texts = [prose(i, 12) + "x" * (i % 5) for i in range(60)] + [None, "", "short", "y" * fingerprints.WINDOW]
     totals = np.zeros(fingerprints.LEVELS, np.int64)
