@@ -1,6 +1,6 @@
 """Data-quality profiling of versioned sources, as distributed aggregates.
 
-Every operator is a shuffle-based aggregate or a neighbour lookup over unique positions; none
+Every operator is a shuffle-based aggregate or a neighbour lookup within ranges of rows; none
 collects rows to the driver or runs a per-entity window, so a single hot key cannot stall a job.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronomart.functions.conform import OPEN_END
-from chronomart.operators.keys import surrogate_key
-from chronomart.operators.sequence import with_neighbours
+from chronomart.operators.sequence import PLACE, RANGE, in_order, same_key, with_adjacent, with_neighbours
+from chronomart.session import cut_lineage
 
 _N = "__rows"
 
@@ -168,23 +168,20 @@ def runs(
     """Merge consecutive rows of a key with equal ``value`` into runs.
 
     Returns one row per run: key, value, the first row's ``start`` as ``run_start``, the last row's
-    ``end`` as ``run_end``, and the run's global position ``run_position`` (runs of a key are
-    consecutive). Start rows and end rows are found with neighbour lookups; the k-th start and the
-    k-th end (in global order) delimit the same run, so they are paired on a unique index.
+    ``end`` as ``run_end``, and the values of the key's runs before and after (``previous_`` and
+    ``next_``, NULL if there is none).
     """
-    stepped = with_neighbours(
-        df, [key], order, [value], previous=True, following=True, keep_position=True
+    rows = in_order(df, [key], order).select(key, value, start, end, PLACE, RANGE)
+    last_end = rows.agg(F.max_by(end, PLACE)).first()[0]
+    stepped = with_adjacent(rows, [key, value, end])
+    goes_on = same_key("__before", [key, value])
+    # A run ends with the row before the start of the next run, whichever key that belongs to.
+    starts = cut_lineage(stepped.where(~goes_on).select(
+        key, value, F.col(start).alias("run_start"), F.col("__before")[end].alias("end_before"), PLACE, RANGE
+    ))
+    run_end = F.when(F.col("__after").isNull(), F.lit(last_end)).otherwise(F.col("__after")["end_before"])
+    return with_adjacent(starts, [key, value, "end_before"]).select(
+        key, value, "run_start", run_end.alias("run_end"),
+        F.when(same_key("__before", [key]), F.col("__before")[value]).alias(f"previous_{value}"),
+        F.when(same_key("__after", [key]), F.col("__after")[value]).alias(f"next_{value}"),
     )
-    first = ~F.col("has_previous") | ~F.col(value).eqNullSafe(F.col(f"previous_{value}"))
-    last = ~F.col("has_next") | ~F.col(value).eqNullSafe(F.col(f"next_{value}"))
-    starts = surrogate_key(
-        stepped.where(first).select(key, value, F.col(start).alias("run_start"), "__position"),
-        [F.col("__position").asc()],
-        "run_position",
-    )
-    ends = surrogate_key(
-        stepped.where(last).select(F.col(end).alias("run_end"), F.col("__position").alias("__end_pos")),
-        [F.col("__end_pos").asc()],
-        "run_position",
-    )
-    return starts.join(ends, "run_position").select(key, value, "run_start", "run_end", "run_position")

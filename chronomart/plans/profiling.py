@@ -290,24 +290,12 @@ def subpage_count_spikes(spark: SparkSession, source_dir: str, factor: float = 1
         "full_subpage_count",
         "dw_valid_from",
         "dw_valid_to",
-    )
-
-    def shifted(step: int, label: str) -> DataFrame:
-        return merged.select(
-            (F.col("run_position") + F.lit(step)).alias("run_position"),
-            F.col("domain_id").alias(f"__{label}_domain"),
-            F.col("full_subpage_count").alias(f"{label}_count"),
-        )
+    ).withColumnsRenamed({"previous_full_subpage_count": "previous_count", "next_full_subpage_count": "next_count"})
 
-    with_both = merged.join(shifted(1, "previous"), "run_position").join(
-        shifted(-1, "next"), "run_position"
-    )
     spike = F.col("full_subpage_count")
-    return with_both.where(
-        (F.col("__previous_domain") == F.col("domain_id"))
-        & (F.col("__next_domain") == F.col("domain_id"))
-        & (spike > F.lit(factor) * F.col("previous_count"))
-        & (spike > F.lit(factor) * F.col("next_count"))
+    # Without a run before or after, the count is NULL and no spike is reported.
+    return merged.where(
+        (spike > F.lit(factor) * F.col("previous_count")) & (spike > F.lit(factor) * F.col("next_count"))
     ).select(
         "domain_id",
         F.col("run_start").alias("run_start_dt"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.conform import band, conform_plan
 from chronomart.operators.keys import surrogate_key
-from chronomart.operators.sequence import with_neighbours
+from chronomart.operators.profiling import runs
+from chronomart.operators.sequence import RANGE, in_order, with_neighbours
 from chronomart.operators.temporal import collapse_history
 
 
@@ -49,6 +50,31 @@ def test_neighbours_match_window_lag_and_lead(spark):
     )
 
 
+def test_neighbours_across_ranges_and_with_a_hot_key(spark):
+    # A third of the rows share one key; small ranges put many neighbours into different ones.
+    rows = [(0 if i % 3 == 0 else i // 10, i, i // 4) for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = in_order(df, ["k"], [F.col("t").asc()])
+        assert max(r["count"] for r in ordered.groupBy(RANGE).count().collect()) < 300
+        got = with_neighbours(df, ["k"], [F.col("t").asc()], ["v"], following=True).select("k", "t", "previous_v", "next_v").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    w = Window.partitionBy("k").orderBy("t")
+    assert sorted(got) == sorted(df.select("k", "t", F.lag("v").over(w), F.lead("v").over(w)).collect())
+
+
+def test_runs_merge_equal_neighbours(spark):
+    rows = [("a", 5, 1, 2), ("a", 5, 2, 3), ("a", 7, 3, 4), ("a", 5, 4, 9), ("b", 5, 1, 3), ("b", None, 3, 4), ("b", None, 4, 6)]
+    df = spark.createDataFrame(rows, "k string, v int, s int, e int")
+    found = runs(df, "k", [F.col("s").asc()], "v", "s", "e").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("a", 5, 1, 3, None, 7), ("a", 5, 4, 9, 7, None), ("a", 7, 3, 4, 5, 5), ("b", 5, 1, 3, None, None), ("b", None, 3, 6, 5, None),
+    ]
+    assert runs(df.limit(0), "k", [F.col("s").asc()], "v", "s", "e").count() == 0
+
+
 def test_collapse_is_idempotent(spark):
     df = spark.createDataFrame(
         [(1, "A", 1, 2), (1, "B", 2, 3), (1, "A", 3, 9), (1, None, 4, 5), (1, None, 6, 7)],
