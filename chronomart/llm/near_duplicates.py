@@ -37,8 +37,8 @@ from chronomart.session import cut_lineage
 # Shingles are counted in a table of this many cells, whatever the size of the corpus.
 CELL_BITS = 20
 _SLICES = 16
-# Size of the bitmap of documents that are in a candidate pair.
-_CELLS = 1 << 24
+# Size of the bitmaps that tell which keys or documents can't be in a candidate pair.
+_CELLS = 1 << 27
 # Fewest bits of a set's sketch; larger sets have one for each shingle, up to the next power of two.
 SKETCH_BITS = 1024
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -146,14 +146,31 @@ def boundary(counts: np.ndarray, percent: int) -> int:
     return size
 
 
-def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+def _bitmap(cells: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which all ``cells`` (one column, from 0) are marked."""
+    place = F.col("cell") + 1
+    maps = cells.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    table = np.zeros(_CELLS // 8, np.uint8)
+    for row in maps:
+        part = np.frombuffer(bytes(row["bits"]), np.uint8)
+        table[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    return table
+
+
+def _marked(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return table[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
+
+
+def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
     """The keys under which each set meets all similar ones: ``doc_id``, ``n``, ``keys``.
 
-    Single shingles come first, from the rarest on; keys of pairs are negative.
+    Single shingles come first, from the rarest on; keys of pairs are negative. Keys that the bitmap
+    ``wanted`` doesn't mark are null.
     """
     light = boundary(counts, percent)
     # Rough classes of frequency are enough to order by, and make the broadcast table small.
     ranks = sets.sparkSession.sparkContext.broadcast(np.log2(counts + 1.0).astype(np.uint8))
+    bits = None if wanted is None else sets.sparkSession.sparkContext.broadcast(wanted)
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,8 +189,9 @@ def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFra
                 out.append(np.concatenate(found).view(np.int64))
             ends = np.cumsum([0, *map(len, out)])
             values = np.concatenate(out) if out else np.zeros(0, np.int64)
+            left_out = None if bits is None else ~_marked(bits.value, values & (_CELLS - 1))
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
+                [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, mask=left_out))],
                 names=["doc_id", "n", "keys"],
             )
 
@@ -211,23 +229,14 @@ def _involved(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     shuffled. A crowded bitmap leaves out less, but never a set that is needed.
     """
 
-    def cell(name: str):
-        return F.pmod(F.xxhash64(name), F.lit(_CELLS)) + 1
+    def cell(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(_CELLS))
 
-    cells = pairs.select(cell("x").alias("cell")).union(pairs.select(cell("y")))
-    maps = cells.groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
-    ).collect()
-    table = np.zeros(_CELLS // 8, np.uint8)
-    for row in maps:
-        part = np.frombuffer(bytes(row["bits"]), np.uint8)
-        table[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
-    bits = sets.sparkSession.sparkContext.broadcast(table)
+    bits = sets.sparkSession.sparkContext.broadcast(_bitmap(pairs.select(cell("x").alias("cell")).union(pairs.select(cell("y")))))
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy() - 1
-            yield batch.select(["doc_id", "members"]).filter(pa.array(bits.value[at >> 3] >> (at & 7) & 1 == 1))
+            yield batch.select(["doc_id", "members"]).filter(pa.array(_marked(bits.value, batch.column(2).to_numpy())))
 
     return sets.select("doc_id", "members", cell("doc_id").alias("cell")).mapInArrow(keep, "doc_id long, members binary")
 
@@ -304,15 +313,24 @@ def _placed(classes: DataFrame, groups: DataFrame, compared: DataFrame, sets: Da
     return placed, cut_lineage(parts.orderBy("size", "part").withColumn("rank", F.monotonically_increasing_id()))
 
 
-def _meetings(entries: DataFrame, percent: int) -> DataFrame:
+def _meetings(sets: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
     """Which sets share a key with which larger groups: ``x`` and the group's ``rank``.
 
-    ``entries`` has a row for each key of each set. What is left of a set from a shingle on bounds
-    what two sets share that first meet there.
+    ``ranks`` has the ``rank`` of each ``doc_id``. Most keys are those of one group only. They are left
+    out, most of them by a bitmap, before whole rows are shuffled.
     """
-    spare = F.col("left") * (100 + percent) - F.col("n") * percent
-    ends = entries.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("bottom")).where("top != bottom")
-    met = entries.withColumn("spare", spare).join(ends.select("key", "top"), "key")
+    counts = shingle_counts(sets)
+
+    def entries(wanted: np.ndarray | None) -> DataFrame:
+        keys = candidate_keys(sets, counts, percent, wanted).join(ranks, "doc_id")
+        return keys.select("doc_id", "n", "rank", F.posexplode("keys").alias("place", "key")).where("key is not null")
+
+    ends = entries(None).groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("bottom")).where("top != bottom")
+    ends = cut_lineage(ends.select("key", "top"))
+    shared = entries(_bitmap(ends.select(F.col("key").bitwiseAND(F.lit(_CELLS - 1)).alias("cell"))))
+    # What is left of a set from a shingle on bounds what two sets share that first meet there.
+    left = F.when(F.col("key") < 0, F.col("n")).otherwise(F.col("n") - F.col("place"))
+    met = cut_lineage(shared.withColumn("spare", left * (100 + percent) - F.col("n") * percent).join(ends, "key"))
     of_group = met.groupBy("key", F.col("rank").alias("to")).agg(F.max("spare").alias("most_spare"), F.min("n").alias("least_n"))
     # Sets of the largest group under a key have no larger one to meet.
     return (
@@ -370,13 +388,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = cut_lineage(connected_components(near))
     placed, parts = _placed(classes, groups, compared, known, percent)
 
-    entries = (
-        candidate_keys(known, shingle_counts(known), percent)
-        .join(placed.join(parts, "part").select("doc_id", "rank"), "doc_id")
-        .select("doc_id", "n", "rank", F.posexplode("keys").alias("place", "key"))
-        .withColumn("left", F.when(F.col("key") < 0, F.col("n")).otherwise(F.col("n") - F.col("place")))
-    )
-    meetings = _meetings(entries, percent).join(parts, "rank").select("x", F.col("part").alias("y"), "reach")
+    ranks = placed.join(parts, "part").select("doc_id", "rank")
+    meetings = _meetings(known, ranks, percent).join(parts, "rank").select("x", F.col("part").alias("y"), "reach")
     met = distances(_plausible(meetings, known, percent), known).withColumn("margin", _margin("n_x", "apart", percent))
     met = cut_lineage(met.join(parts.select(F.col("part").alias("y"), "size", "best", "reach"), "y"))
     joined = cut_lineage(connected_components(met.where("margin + best >= 0").select("x", "y").union(groups.select("node", "component"))))
