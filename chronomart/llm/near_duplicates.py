@@ -162,7 +162,7 @@ def _marked(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """The keys under which each set meets all similar ones: ``doc_id``, ``n``, ``keys``.
+    """The keys under which each set meets all similar ones: ``doc_id``, ``n``, ``key_a``, ``keys``.
 
     Single shingles come first, from the rarest on; keys of pairs are negative. Keys that the bitmap
     ``wanted`` doesn't mark are null.
@@ -191,11 +191,11 @@ def candidate_keys(sets: DataFrame, counts: np.ndarray, percent: int, wanted: np
             values = np.concatenate(out) if out else np.zeros(0, np.int64)
             left_out = None if bits is None else ~_marked(bits.value, values & (_CELLS - 1))
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, mask=left_out))],
-                names=["doc_id", "n", "keys"],
+                [batch.column(0), batch.column(1), batch.column(3), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, mask=left_out))],
+                names=["doc_id", "n", "key_a", "keys"],
             )
 
-    return sets.select("doc_id", "n", "members").mapInArrow(keys, "doc_id long, n int, keys array<long>")
+    return sets.select("doc_id", "n", "members", "key_a").mapInArrow(keys, "doc_id long, n int, key_a long, keys array<long>")
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -316,21 +316,22 @@ def _placed(classes: DataFrame, groups: DataFrame, compared: DataFrame, sets: Da
 def _meetings(sets: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
     """Which sets share a key with which larger groups: ``x`` and the group's ``rank``.
 
-    ``ranks`` has the ``rank`` of each ``doc_id``. Most keys are those of one group only. They are left
-    out, most of them by a bitmap, before whole rows are shuffled.
+    ``ranks`` has the ``rank`` of each ``doc_id``. Most keys are those of one set only, equal sets
+    counted once. They are left out, most of them by a bitmap, before whole rows are shuffled.
     """
     counts = shingle_counts(sets)
-
-    def entries(wanted: np.ndarray | None) -> DataFrame:
-        keys = candidate_keys(sets, counts, percent, wanted).join(ranks, "doc_id")
-        return keys.select("doc_id", "n", "rank", F.posexplode("keys").alias("place", "key")).where("key is not null")
-
-    ends = entries(None).groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("bottom")).where("top != bottom")
-    ends = cut_lineage(ends.select("key", "top"))
-    shared = entries(_bitmap(ends.select(F.col("key").bitwiseAND(F.lit(_CELLS - 1)).alias("cell"))))
+    listed = candidate_keys(sets, counts, percent).select("key_a", F.explode("keys").alias("key"))
+    common = listed.groupBy("key").agg(F.min("key_a").alias("one"), F.max("key_a").alias("other")).where("one != other")
+    wanted = _bitmap(common.select(F.col("key").bitwiseAND(F.lit(_CELLS - 1)).alias("cell")))
+    shared = (
+        candidate_keys(sets, counts, percent, wanted).join(ranks, "doc_id")
+        .select("doc_id", "n", "rank", F.posexplode("keys").alias("place", "key")).where("key is not null")
+    )
     # What is left of a set from a shingle on bounds what two sets share that first meet there.
     left = F.when(F.col("key") < 0, F.col("n")).otherwise(F.col("n") - F.col("place"))
-    met = cut_lineage(shared.withColumn("spare", left * (100 + percent) - F.col("n") * percent).join(ends, "key"))
+    shared = cut_lineage(shared.withColumn("spare", left * (100 + percent) - F.col("n") * percent).drop("place"))
+    ends = shared.groupBy("key").agg(F.max("rank").alias("top"), F.min("rank").alias("bottom")).where("top != bottom")
+    met = cut_lineage(shared.join(ends, "key").drop("bottom"))
     of_group = met.groupBy("key", F.col("rank").alias("to")).agg(F.max("spare").alias("most_spare"), F.min("n").alias("least_n"))
     # Sets of the largest group under a key have no larger one to meet.
     return (
