@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import atexit
+import functools
 import shutil
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark import SparkContext
@@ -67,6 +70,8 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _RUN_FOLDERS: set[str] = set()
+# Tables stored since the innermost job marked with ``stores_result`` began.
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def _remove_run_folders() -> None:
@@ -98,5 +103,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     folder = f"{checkpoint_root(spark).rstrip('/')}/chronomart-{_RUN_ID}"
     _RUN_FOLDERS.add(folder)
     path = f"{folder}/{uuid.uuid4().hex}"
+    steps = _STEPS.get()
+    if steps is not None:
+        steps.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``job`` store its result with ``cut_lineage`` and remove every table it stored on the way.
+
+    For jobs whose result is much smaller than their steps. Shuffle files go as well: Spark removes
+    them when the driver collects garbage, which may otherwise take half an hour.
+    """
+
+    @functools.wraps(job)
+    def run(*args: object, **kwargs: object) -> DataFrame:
+        outer = _STEPS.set([])
+        try:
+            result = job(*args, **kwargs)
+            steps = _STEPS.get()
+        finally:
+            _STEPS.reset(outer)
+        stored = cut_lineage(result)
+        del result
+        sc = stored.sparkSession.sparkContext
+        for step in steps:
+            path = sc._jvm.org.apache.hadoop.fs.Path(step)
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+        sc._jvm.System.gc()
+        return stored
+
+    return run
