@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.session import cut_lineage
+from chronomart.session import cut_lineage, stores_result
 
 
+@stores_result
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node of ``links`` (``x``, ``y``: long), named by its smallest node.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.components import connected_components
 from chronomart.llm.text_arrays import blocks, mix, utf8, word_hashes
-from chronomart.session import cut_lineage
+from chronomart.session import cut_lineage, stores_result
 
 # Shingles are counted in a table of this many cells, whatever the size of the corpus.
 CELL_BITS = 20
@@ -252,6 +252,7 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("x"), "x").join(side("y"), "y").select("x", "y", "set_x", "set_y")
 
 
+@stores_result
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (``x``, ``y``) with the sizes of their sets and in how many shingles they differ."""
 
@@ -313,6 +314,7 @@ def _placed(classes: DataFrame, groups: DataFrame, compared: DataFrame, sets: Da
     return placed, cut_lineage(parts.orderBy("size", "part").withColumn("rank", F.monotonically_increasing_id()))
 
 
+@stores_result
 def _meetings(sets: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
     """Which sets share a key with which larger groups: ``x`` and the group's ``rank``.
 
@@ -341,6 +343,7 @@ def _meetings(sets: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
     )
 
 
+@stores_result
 def _links_by_difference(pending: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets and members of a group that share differences from its representative.
 
@@ -361,6 +364,7 @@ def _links_by_difference(pending: DataFrame, placed: DataFrame, sets: DataFrame,
     )
 
 
+@stores_result
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by near-duplicate texts.
 
@@ -384,16 +388,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         lows = [f"low_{i}", f"low_{(i + 1) % 3}"]
         first = classes.groupBy(*lows).agg(F.min("doc_id").alias("x"), F.count("*").alias("size")).where("size > 1")
         stars.append(classes.join(first, lows).select("x", F.col("doc_id").alias("y")).where("x != y"))
-    compared = cut_lineage(distances(stars[0].union(stars[1]).union(stars[2]).distinct(), known))
+    compared = distances(stars[0].union(stars[1]).union(stars[2]).distinct(), known)
     near = compared.where((F.col("n_x") + F.col("n_y")) * (100 - percent) >= F.col("apart") * (100 + percent))
-    groups = cut_lineage(connected_components(near))
+    groups = connected_components(near)
     placed, parts = _placed(classes, groups, compared, known, percent)
 
     ranks = placed.join(parts, "part").select("doc_id", "rank")
     meetings = _meetings(known, ranks, percent).join(parts, "rank").select("x", F.col("part").alias("y"), "reach")
     met = distances(_plausible(meetings, known, percent), known).withColumn("margin", _margin("n_x", "apart", percent))
     met = cut_lineage(met.join(parts.select(F.col("part").alias("y"), "size", "best", "reach"), "y"))
-    joined = cut_lineage(connected_components(met.where("margin + best >= 0").select("x", "y").union(groups.select("node", "component"))))
+    joined = connected_components(met.where("margin + best >= 0").select("x", "y").union(groups.select("node", "component")))
 
     # Sets that only a shared difference can link to a group that they are not in yet.
     open_ends = met.where((F.col("margin") + F.col("best") < 0) & (F.col("size") > 1) & (F.col("margin") + F.col("reach") >= 0))

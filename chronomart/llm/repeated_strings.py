@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.string_order import equal_windows
 from chronomart.llm.text_arrays import BLOCK_BYTES, blocks, gram_hashes, mix, sliding_minimum, utf8
-from chronomart.session import cut_lineage
+from chronomart.session import cut_lineage, stores_result
 
 WIDTH = 100
 GRAM = 32
@@ -245,6 +245,7 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans_batch(_merged(repeated))
 
 
+@stores_result
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (``doc_id``, ``start``, ``size`` in bytes) covered by strings that also start earlier.
 
@@ -265,7 +266,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     strings = _strings(texts, firsts.join(shared, "anchor"))
     sorted_strings = strings.repartition("bucket").sortWithinPartitions("bucket", "window", "doc_id", "start")
     partial = sorted_strings.mapInArrow(_repeats, _SPANS)
-    return placed.where("again").select("doc_id", "start", "size").union(cut_lineage(partial))
+    return placed.where("again").select("doc_id", "start", "size").union(partial)
 
 
 def _cut(text: bytes, spans: list) -> tuple[bytes, int]:
