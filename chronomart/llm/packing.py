@@ -75,10 +75,14 @@ class WordEncoder:
         alone = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [array("I", encoded.ids).tobytes() for encoded in alone]
 
+    def forget(self) -> None:
+        """Free the memory of the words encoded so far."""
+        self._known = {"": b""}
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
+            self.forget()
         known = self._known
         new = {word: _parts(word) for of_text in words for word in of_text if word not in known}
         parts = list({part for of_word in new.values() for part in of_word if part not in known})
@@ -103,6 +107,12 @@ def encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
+def forget_words() -> None:
+    """Free what this process's encoders remember, for tasks that follow the encoding."""
+    for known in _ENCODERS.values():
+        known.forget()
+
+
 def difference_partition(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray]:
     """The window of each size, and the windows' sums, by multiway differencing."""
     left, right = np.full(2 * len(sizes), -1), np.full(2 * len(sizes), -1)
@@ -152,11 +162,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS,
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for batch in batches:
-            ids_of = batch.column(0).to_pylist()
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for first in range(0, len(texts), 256):
+            for first in range(0, batch.num_rows, 256):
+                docs_of, texts = (column.to_pylist() for column in batch.slice(first, 256).columns)
                 rows = []
-                for doc, ids in zip(ids_of[first:], encode(texts[first : first + 256])):
+                for doc, ids in zip(docs_of, encode([text or "" for text in texts])):
                     ids += end
                     count = len(ids) // 4
                     for start in range(0, count, tokens):
@@ -189,6 +198,7 @@ def packed_sequences(
     blocks = max(1, round(rest.count() / BLOCK_DOCUMENTS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         table = pa.Table.from_batches(batches).sort_by([("length", "descending"), ("piece", "ascending")])
         sizes, piece = table["length"].to_numpy(), table["piece"].to_numpy()
         window = pack_windows(sizes, tokens)
