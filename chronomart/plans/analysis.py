@@ -142,6 +142,13 @@ def cube_metrics_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return semantic.cube_metrics_by(cube, ["customer_plan", "customer_payment_type"])
 
 
+def snapshot_metrics_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact customers and domains per month end in total, per country, per plan and per both."""
+    star = star_schema(spark, source_dir)
+    live = mart.live_links(star.fact_domains, star.dim_customers_domain_groups_history_bridge)
+    return semantic.metrics_rollup(live, star.dim_customers_history, star.dim_product_specs)
+
+
 def attribution_coverage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month end, live domain counts attributed to a known customer and not."""
     cube = star_schema(spark, source_dir).cube_customers_snapshots_last_24m

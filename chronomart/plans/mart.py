@@ -181,6 +181,30 @@ def snapshot_dates(facts: DataFrame, months: int = 24) -> DataFrame:
     return snapshot_month_ends(activity_anchor(facts), months)
 
 
+def live_links(facts: DataFrame, history_bridge: DataFrame, months: int = 24) -> DataFrame:
+    """Facts repeated for every month end they are live at and every customer version linked to them.
+
+    ``customer_history_sk`` is null for unattributed facts.
+    """
+    dates = snapshot_dates(facts, months)
+    fact_cols = ["domain_group_history_sk", "domain_sk", "product_specs_sk", "full_subpage_count", "starts_at", "ends_at"]
+    # Facts that end before the first month end or start after the last never reach the joins.
+    span = dates.agg(F.min("snapshot_dt").alias("__first"), F.max("snapshot_dt").alias("__last"))
+    f = facts.join(
+        F.broadcast(span), (F.col("ends_at") >= F.col("__first")) & (F.col("starts_at") <= F.col("__last"))
+    ).select(*fact_cols)
+    links = history_bridge.select("domain_group_history_sk", "customer_history_sk")
+    attributed = f.where(F.col("domain_group_history_sk") != F.lit(UNKNOWN_KEY)).join(
+        links, "domain_group_history_sk", "left"
+    )
+    unattributed = f.where(
+        F.col("domain_group_history_sk").isNull()
+        | (F.col("domain_group_history_sk") == F.lit(UNKNOWN_KEY))
+    ).withColumn("customer_history_sk", F.lit(None).cast("long"))
+    linked = attributed.unionByName(unattributed)
+    return expand_to_snapshots(linked, dates, F.col("starts_at"), F.col("ends_at"))
+
+
 def cube_customers_snapshots(
     facts: DataFrame,
     history_bridge: DataFrame,
@@ -200,23 +224,7 @@ def cube_customers_snapshots(
     version, spec). Customer attributes and spec labels depend on those keys alone, so they are
     joined to the much smaller aggregate afterwards.
     """
-    dates = snapshot_dates(facts, months)
-    fact_cols = ["domain_group_history_sk", "domain_sk", "product_specs_sk", "full_subpage_count", "starts_at", "ends_at"]
-    # Facts that end before the first month end or start after the last never reach the joins.
-    span = dates.agg(F.min("snapshot_dt").alias("__first"), F.max("snapshot_dt").alias("__last"))
-    f = facts.join(
-        F.broadcast(span), (F.col("ends_at") >= F.col("__first")) & (F.col("starts_at") <= F.col("__last"))
-    ).select(*fact_cols)
-    links = history_bridge.select("domain_group_history_sk", "customer_history_sk")
-    attributed = f.where(F.col("domain_group_history_sk") != F.lit(UNKNOWN_KEY)).join(
-        links, "domain_group_history_sk", "left"
-    )
-    unattributed = f.where(
-        F.col("domain_group_history_sk").isNull()
-        | (F.col("domain_group_history_sk") == F.lit(UNKNOWN_KEY))
-    ).withColumn("customer_history_sk", F.lit(None).cast("long"))
-    linked = attributed.unionByName(unattributed)
-    live = expand_to_snapshots(linked, dates, F.col("starts_at"), F.col("ends_at"))
+    live = live_links(facts, history_bridge, months)
     grouped = live.groupBy("snapshot_dt", "customer_history_sk", "product_specs_sk").agg(
         F.countDistinct("domain_sk").alias("unique_domains_count"),
         F.sum("full_subpage_count").alias("full_subpage_total_count"),

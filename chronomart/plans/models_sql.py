@@ -351,6 +351,24 @@ FROM cube_groups g
 LEFT JOIN dim_countries c ON g.address_country_code = c.country_iso_code_2_digits
 GROUP BY ALL"""
 
+SNAPSHOT_METRICS_ROLLUP_SQL = _with(*_DOMAIN_CHAIN, _MONTHS) + """
+SELECT snapshot_dt, customer_country_name, customer_plan,
+       COUNT(DISTINCT customer_sk) AS customers_count,
+       COUNT(DISTINCT domain_sk) FILTER (WHERE is_temp_domains = 0) AS domains_count
+FROM (
+    SELECT m.snapshot_dt, v.customer_sk, f.domain_sk, s.is_temp_domains,
+           COALESCE(c.country_name, 'Unknown') AS customer_country_name,
+           COALESCE(v.customer_plan, 'Unknown') AS customer_plan
+    FROM fact_domains f
+    JOIN snapshot_months m ON m.snapshot_dt BETWEEN f.starts_at AND f.ends_at
+    LEFT JOIN int_customers_domain_groups_history_bridge b
+      ON b.domain_group_history_sk = f.domain_group_history_sk
+    LEFT JOIN customer_versions v ON v.customer_history_sk = b.customer_history_sk
+    LEFT JOIN dim_product_specs s ON s.product_specs_sk = f.product_specs_sk
+    LEFT JOIN dim_countries c ON v.address_country_code = c.country_iso_code_2_digits)
+GROUP BY GROUPING SETS ((snapshot_dt), (snapshot_dt, customer_country_name), (snapshot_dt, customer_plan),
+                        (snapshot_dt, customer_country_name, customer_plan))"""
+
 ATTRIBUTION_COVERAGE_SQL = _CUBE + """
 SELECT snapshot_dt,
        CAST(COALESCE(SUM(unique_domains_count) FILTER (WHERE customer_sk IS NOT NULL), 0) AS BIGINT)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.conform import UNKNOWN
 from chronomart.operators.snapshots import conditional_sum, count_distinct_known
+from chronomart.plans.mart import UNKNOWN_KEY
 
 def _non_temporary():
     return F.col("is_temp_domains") == 0
@@ -66,6 +68,44 @@ def cube_metrics_by(cube: DataFrame, dims: list[str]) -> DataFrame:
     )
 
 
+def metrics_rollup(live: DataFrame, customers_history: DataFrame, product_specs: DataFrame) -> DataFrame:
+    """Exact customers and domains per month end: in total, per country, per plan and per both.
+
+    ``live`` has the linked facts of every month end. The cube counts a domain once for each customer
+    version and size, so its counts can't be added up. Here each customer and each domain is brought
+    together once with the few countries and plans that it appears under, and then adds one to every
+    row that it belongs to. Columns that a row is not split by are null.
+    """
+    texts = [F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("customer_country_name", "customer_plan")]
+    customers = customers_history.select("customer_history_sk", "customer_sk", "customer_country_name", "customer_plan")
+    specs = F.broadcast(product_specs.select("product_specs_sk", "is_temp_domains"))
+    known = F.when(F.col("customer_sk") != UNKNOWN_KEY, F.col("customer_sk"))
+    counted = F.when(_non_temporary(), F.col("domain_sk"))
+    # A row without a key only tells that its country and plan are present.
+    kinds = [F.struct(F.lit(kind).alias("kind"), key.cast("long").alias("key")) for kind, key in (("customer", known), ("domain", counted))]
+    members = (
+        live.join(specs, "product_specs_sk", "left").join(customers, "customer_history_sk", "left")
+        .select("snapshot_dt", *texts, F.explode(F.array(*kinds)).alias("member"))
+        .select("snapshot_dt", *texts, "member.*").distinct()
+    )
+
+    def split_by(*columns: str) -> Column:
+        """The places of a customer or domain, with null for all other columns."""
+        return F.transform("places", lambda place: F.struct(*[
+            F.when(F.lit(c in columns), place[c]).alias(c) for c in ("customer_country_name", "customer_plan")
+        ]))
+
+    split = [split_by(), split_by("customer_country_name"), split_by("customer_plan"), split_by("customer_country_name", "customer_plan")]
+    places = F.collect_list(F.struct("customer_country_name", "customer_plan"))
+    rows = members.groupBy("snapshot_dt", "kind", "key").agg(places.alias("places")).select(
+        "snapshot_dt", "kind", "key", F.explode(F.array_distinct(F.concat(*split))).alias("place")
+    )
+    return rows.groupBy("snapshot_dt", "place.customer_country_name", "place.customer_plan").agg(
+        F.count(F.when(F.col("kind") == "customer", F.col("key"))).alias("customers_count"),
+        F.count(F.when(F.col("kind") == "domain", F.col("key"))).alias("domains_count"),
+    )
+
+
 def attribution_coverage(cube: DataFrame) -> DataFrame:
     """Per month end, live domain counts attributed to a known customer versus not."""
     known = F.col("customer_sk") != -1

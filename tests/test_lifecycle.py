@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chronomart.plans import lifecycle, lifecycle_sql
+from chronomart.plans import lifecycle, lifecycle_sql, semantic
 from chronomart.sources.schemas import SOURCE_SCHEMAS
 from tests.conftest import assert_same_rows
 from tests.fixtures import OPEN, d
@@ -63,6 +63,27 @@ def test_size_movements_by_hand(spark):
     assert _rows(lifecycle.size_movements(frame.limit(0))) == []
 
 
+def test_rollup_counts_everyone_once(spark):
+    day = d(1, 31)
+    live = spark.createDataFrame(
+        # Domain 7 belongs to both versions of customer 1 and to customer 2, and has two sizes.
+        [(day, 11, 1, 7), (day, 12, 1, 7), (day, 12, 2, 7), (day, 20, 1, 7), (day, 20, 1, 8), (day, 30, 3, 9), (day, None, 1, 6)],
+        "snapshot_dt date, customer_history_sk long, product_specs_sk long, domain_sk long",
+    )
+    customers = spark.createDataFrame(
+        [(11, 1, "Chile", "Free"), (12, 1, "Chile", "Premium"), (20, 2, "Peru", "Premium"), (30, 3, None, "Free")],
+        "customer_history_sk long, customer_sk long, customer_country_name string, customer_plan string",
+    )
+    specs = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "product_specs_sk long, is_temp_domains int")
+    assert _rows(semantic.metrics_rollup(live, customers, specs)) == sorted([
+        (day, None, None, 3, 3),
+        (day, "Chile", None, 1, 1), (day, "Peru", None, 1, 2), (day, "Unknown", None, 1, 1),
+        (day, None, "Free", 2, 1), (day, None, "Premium", 2, 2), (day, None, "Unknown", 0, 1),
+        (day, "Chile", "Free", 1, 1), (day, "Chile", "Premium", 1, 1), (day, "Peru", "Premium", 1, 2),
+        (day, "Unknown", "Free", 1, 0), (day, "Unknown", "Unknown", 0, 1),
+    ], key=str)
+
+
 CASES = [
     (lifecycle.free_to_paid_conversion, lifecycle_sql.FREE_TO_PAID_CONVERSION_SQL),
     (lifecycle.customer_retention_cohorts, lifecycle_sql.CUSTOMER_RETENTION_COHORTS_SQL),

@@ -36,6 +36,7 @@ SOURCE_CASES = [
     (analysis.customer_cancellations_by_month, mq.CUSTOMER_CANCELLATIONS_BY_MONTH_SQL),
     (analysis.snapshot_month_ends, mq.SNAPSHOT_MONTH_ENDS_SQL),
     (analysis.cube_metrics_by_plan, mq.CUBE_METRICS_BY_PLAN_SQL),
+    (analysis.snapshot_metrics_rollup, mq.SNAPSHOT_METRICS_ROLLUP_SQL),
     (analysis.cube_metrics_by_country, mq.CUBE_METRICS_BY_COUNTRY_SQL),
     (analysis.attribution_coverage_by_month, mq.ATTRIBUTION_COVERAGE_SQL),
     (analysis.snapshot_metrics_window, mq.SNAPSHOT_METRICS_12_MONTHS_SQL),
