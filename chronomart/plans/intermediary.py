@@ -14,6 +14,7 @@ from chronomart.operators.temporal import (
     join_starts_within,
     latest_with_ties,
 )
+from chronomart.session import cut_lineage
 
 
 def _asc(*names: str):
@@ -116,13 +117,14 @@ def int_customers_domain_groups_history_bridge(
     g = group_keys.select(
         F.col("domain_group_id").alias("g_group_id"), "domain_group_sk", "first_dt", "last_dt"
     )
-    oh = join_starts_within(
-        o, h, [("o_customer_id", "customer_id")], o["o_from"], o["o_to"], h["h_from"]
+    # The group comes first: it matches once at most, and an ownership without it needs no customer.
+    og = join_starts_within(
+        o, g, [("domain_group_id", "g_group_id")], o["o_from"], o["o_to"], g["first_dt"]
     )
-    ohg = join_starts_within(
-        oh, g, [("domain_group_id", "g_group_id")], oh["o_from"], oh["o_to"], g["first_dt"]
+    ogh = join_starts_within(
+        og, h, [("o_customer_id", "customer_id")], og["o_from"], og["o_to"], h["h_from"]
     )
-    links = ohg.select(
+    linked = ogh.select(
         "customer_history_sk",
         "customer_sk",
         "domain_group_sk",
@@ -131,6 +133,8 @@ def int_customers_domain_groups_history_bridge(
         intersect_start(F.col("o_from"), F.col("h_from"), F.col("first_dt")).alias("dw_valid_from"),
         intersect_end(F.col("o_to"), F.col("h_to"), F.col("last_dt")).alias("dw_valid_to"),
     )
+    # Stored, as both the pair keys and the numbered links are made from them.
+    links = cut_lineage(linked)
     # One aggregate per (group, customer) pair gives its first link start (for the pair key) and
     # its current link: latest end, then highest customer version key.
     per_pair = links.groupBy("domain_group_id", "customer_id").agg(
