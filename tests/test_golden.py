@@ -200,3 +200,13 @@ def test_second_owner_of_a_reassigned_group_gets_no_link(spark):
 def test_zero_month_window_has_one_month_end(spark):
     star = StarSchema(spark, make_sources(spark, **GOLDEN), months=0)
     assert rows(star.snapshot_metrics_last_24m, "*") == [(d(5, 31), 1, 1, None, None, 1)]
+
+
+def test_cube_repeats_finished_rows_and_not_facts(spark, monkeypatch):
+    from chronomart.plans import mart
+
+    repeated, expand = [], mart.expand_to_snapshots
+    monkeypatch.setattr(mart, "expand_to_snapshots", lambda rows, *args: repeated.append(rows) or expand(rows, *args))
+    star = StarSchema(spark, make_sources(spark, **GOLDEN))
+    assert star.cube_customers_snapshots_last_24m.count() > 0
+    assert len(repeated) == 1 and "domain_sk" not in repeated[0].columns

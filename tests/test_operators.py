@@ -146,3 +146,23 @@ def test_neighbours_with_a_key_holding_a_third_of_rows(spark):
     assert sorted(map(tuple, got.select("k", "t", "previous_v").collect()), key=str) == sorted(
         map(tuple, want.collect()), key=str
     )
+
+
+def test_marked_months_are_those_the_fact_covers(spark):
+    import calendar
+    import datetime as dt
+
+    from chronomart.operators.snapshots import live_at, mark_live_months
+
+    months = 70  # More than one column has bits for.
+    ends = [dt.date(2018 + n // 12, n % 12 + 1, calendar.monthrange(2018 + n // 12, n % 12 + 1)[1]) for n in range(months + 1)]
+    spans = [
+        (dt.date(2010, 1, 1), dt.date(9999, 12, 31)), (dt.date(2018, 1, 31), dt.date(2018, 2, 27)),
+        (dt.date(2018, 1, 31), dt.date(2018, 2, 28)), (dt.date(2018, 3, 1), dt.date(2018, 3, 30)),
+        (dt.date(2022, 11, 30), dt.date(2023, 3, 1)), (dt.date(2023, 11, 30), dt.date(2024, 5, 1)),
+        (dt.date(2019, 5, 1), dt.date(2019, 2, 1)), (dt.date(2000, 1, 1), dt.date(2001, 1, 1)),
+    ]
+    facts = spark.createDataFrame(spans, "starts_at date, ends_at date")
+    marked = mark_live_months(facts, F.lit(ends[0]), F.col("starts_at"), F.col("ends_at"), months)
+    got = marked.select("starts_at", "ends_at", F.array(*[live_at(n) for n in range(months + 1)])).collect()
+    assert {(a, b): live for a, b, live in got} == {(a, b): [a <= end <= b for end in ends] for a, b in spans}
