@@ -86,6 +86,16 @@ def live_marks(months: int) -> list[str]:
     return [f"live_{n}" for n in range(months // _MARKS + 1)]
 
 
+def live_only_at(place: Column, months: int) -> dict[str, Column]:
+    """The columns ``live_marks(months)`` of a row that is live at the month end number ``place`` alone."""
+    return {
+        name: F.when(
+            F.floor(place / _MARKS) == n, F.call_function("shiftleft", F.lit(1).cast("long"), (place % _MARKS).cast("int"))
+        ).otherwise(F.lit(0).cast("long"))
+        for n, name in enumerate(live_marks(months))
+    }
+
+
 def live_at(place: int) -> Column:
     """Whether the month end number ``place`` (from 0) is marked."""
     return F.col(f"live_{place // _MARKS}").bitwiseAND(F.lit(1 << place % _MARKS)) != 0

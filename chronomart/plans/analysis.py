@@ -145,8 +145,9 @@ def cube_metrics_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot_metrics_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact customers and domains per month end in total, per country, per plan and per both."""
     star = star_schema(spark, source_dir)
-    live = mart.live_links(star.fact_domains, star.dim_customers_domain_groups_history_bridge)
-    return semantic.metrics_rollup(live, star.dim_customers_history, star.dim_product_specs)
+    dates = mart.snapshot_dates(star.fact_domains)
+    live = mart.linked_facts(star.fact_domains, star.dim_customers_domain_groups_history_bridge, dates)
+    return semantic.metrics_rollup(live, star.dim_customers_history, star.dim_product_specs, mart.with_places(dates))
 
 
 def attribution_coverage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -221,13 +221,6 @@ def linked_facts(facts: DataFrame, history_bridge: DataFrame, dates: DataFrame,
     return attributed.unionByName(unattributed)
 
 
-def live_links(facts: DataFrame, history_bridge: DataFrame, months: int = 24) -> DataFrame:
-    """The rows of ``linked_facts``, repeated for every month end that they are live at."""
-    dates = snapshot_dates(facts, months)
-    linked = linked_facts(facts, history_bridge, dates, months).drop(*live_marks(months))
-    return expand_to_snapshots(linked, dates, F.col("starts_at"), F.col("ends_at"))
-
-
 # Rows numbered together by ``_number_by_month``.
 _BLOCK_BITS = 14
 

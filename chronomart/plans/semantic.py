@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.conform import UNKNOWN
-from chronomart.operators.snapshots import conditional_sum, count_distinct_known
+from chronomart.operators.snapshots import conditional_sum, count_distinct_known, live_at, live_marks, live_only_at
 from chronomart.plans.mart import UNKNOWN_KEY
 
 def _non_temporary():
@@ -68,14 +68,24 @@ def cube_metrics_by(cube: DataFrame, dims: list[str]) -> DataFrame:
     )
 
 
-def metrics_rollup(live: DataFrame, customers_history: DataFrame, product_specs: DataFrame) -> DataFrame:
+def metrics_rollup(
+    live: DataFrame, customers_history: DataFrame, product_specs: DataFrame, places: DataFrame | None = None, months: int = 24
+) -> DataFrame:
     """Exact customers and domains per month end: in total, per country, per plan and per both.
 
-    ``live`` has the linked facts of every month end. The cube counts a domain once for each customer
-    version and size, so its counts can't be added up. Here each customer and each domain is brought
-    together once with the few countries and plans that it appears under, and then adds one to every
-    row that it belongs to. Columns that a row is not split by are null.
+    ``live`` has linked facts with the ``months + 1`` month ends ``places`` marked in them (see ``mart.linked_facts``
+    and ``mart.with_places``); without ``places``, it has one row per fact and month end ``snapshot_dt``.
+    The cube counts a domain once for each customer version and size, so its counts can't be added up. Here
+    each customer and each domain has one row for every country and plan that it appears under, with all its
+    month ends marked, and adds one to every row that it belongs to. Columns that a row is not split by are null.
     """
+    if places is None:
+        # One row per month end.
+        ends = live.select("snapshot_dt").distinct()
+        places = ends.select("snapshot_dt", (F.row_number().over(Window.orderBy("snapshot_dt")) - 1).alias("__place"))
+        months = max(ends.count() - 1, 0)
+        live = live.join(F.broadcast(places), "snapshot_dt").withColumns(live_only_at(F.col("__place"), months))
+    marks = live_marks(months)
     texts = [F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("customer_country_name", "customer_plan")]
     customers = customers_history.select("customer_history_sk", "customer_sk", "customer_country_name", "customer_plan")
     specs = F.broadcast(product_specs.select("product_specs_sk", "is_temp_domains"))
@@ -83,26 +93,34 @@ def metrics_rollup(live: DataFrame, customers_history: DataFrame, product_specs:
     counted = F.when(_non_temporary(), F.col("domain_sk"))
     # A row without a key only tells that its country and plan are present.
     kinds = [F.struct(F.lit(kind).alias("kind"), key.cast("long").alias("key")) for kind, key in (("customer", known), ("domain", counted))]
+    united = [F.bit_or(c).alias(c) for c in marks]
     members = (
         live.join(specs, "product_specs_sk", "left").join(customers, "customer_history_sk", "left")
-        .select("snapshot_dt", *texts, F.explode(F.array(*kinds)).alias("member"))
-        .select("snapshot_dt", *texts, "member.*").distinct()
+        .select(*texts, *marks, F.explode(F.array(*kinds)).alias("member"))
+        .groupBy("member.kind", "member.key", "customer_country_name", "customer_plan").agg(*united)
+    )
+    country, plan, every = F.col("customer_country_name"), F.col("customer_plan"), F.lit(None).cast("string")
+    split = [
+        F.struct(c.alias("customer_country_name"), p.alias("customer_plan"))
+        for c, p in ((every, every), (country, every), (every, plan), (country, plan))
+    ]
+    # All rows of a customer or domain are in one place, so its rows for several places are united there.
+    rows = (
+        members.repartition("kind", "key").select("kind", "key", *marks, F.explode(F.array(*split)).alias("place"))
+        .groupBy("kind", "key", "place.customer_country_name", "place.customer_plan").agg(*united)
     )
 
-    def split_by(*columns: str) -> Column:
-        """The places of a customer or domain, with null for all other columns."""
-        return F.transform("places", lambda place: F.struct(*[
-            F.when(F.lit(c in columns), place[c]).alias(c) for c in ("customer_country_name", "customer_plan")
-        ]))
+    def count(kind: str) -> Column:
+        has_key = (F.col("kind") == kind) & F.col("key").isNotNull()
+        return F.array(*[F.count(F.when(has_key & live_at(n), 1)) for n in range(months + 1)])
 
-    split = [split_by(), split_by("customer_country_name"), split_by("customer_plan"), split_by("customer_country_name", "customer_plan")]
-    places = F.collect_list(F.struct("customer_country_name", "customer_plan"))
-    rows = members.groupBy("snapshot_dt", "kind", "key").agg(places.alias("places")).select(
-        "snapshot_dt", "kind", "key", F.explode(F.array_distinct(F.concat(*split))).alias("place")
+    totals = rows.groupBy("customer_country_name", "customer_plan").agg(
+        count("customer").alias("customers"), count("domain").alias("domains"), *united
     )
-    return rows.groupBy("snapshot_dt", "place.customer_country_name", "place.customer_plan").agg(
-        F.count(F.when(F.col("kind") == "customer", F.col("key"))).alias("customers_count"),
-        F.count(F.when(F.col("kind") == "domain", F.col("key"))).alias("domains_count"),
+    present = F.array(*[live_at(n) for n in range(months + 1)])
+    return totals.withColumn("present", present).join(F.broadcast(places), F.get("present", F.col("__place"))).select(
+        "snapshot_dt", "customer_country_name", "customer_plan",
+        F.get("customers", F.col("__place")).alias("customers_count"), F.get("domains", F.col("__place")).alias("domains_count"),
     )
 
 

@@ -84,6 +84,27 @@ def test_rollup_counts_everyone_once(spark):
     ], key=str)
 
 
+def test_rollup_reads_month_ends_marked_in_one_row(spark):
+    ends = [d(1, 31), d(2, 28), d(3, 31)]
+    places = spark.createDataFrame(list(zip(ends, range(3))), "snapshot_dt date, __place int")
+    # Live at the first two month ends, at the last two, and at the last one.
+    marked = spark.createDataFrame(
+        [(11, 1, 7, 0b011), (20, 1, 7, 0b110), (None, 1, 8, 0b100)],
+        "customer_history_sk long, product_specs_sk long, domain_sk long, live_0 long",
+    )
+    customers = spark.createDataFrame(
+        [(11, 1, "Chile", "Free"), (20, 2, "Chile", "Premium")],
+        "customer_history_sk long, customer_sk long, customer_country_name string, customer_plan string",
+    )
+    specs = spark.createDataFrame([(1, 0)], "product_specs_sk long, is_temp_domains int")
+    got = semantic.metrics_rollup(marked, customers, specs, places, months=2)
+    assert _rows(got.where("customer_plan IS NULL")) == sorted([
+        (ends[0], None, None, 1, 1), (ends[0], "Chile", None, 1, 1),
+        (ends[1], None, None, 2, 1), (ends[1], "Chile", None, 2, 1),
+        (ends[2], None, None, 1, 2), (ends[2], "Chile", None, 1, 1), (ends[2], "Unknown", None, 0, 1),
+    ], key=str)
+
+
 CASES = [
     (lifecycle.free_to_paid_conversion, lifecycle_sql.FREE_TO_PAID_CONVERSION_SQL),
     (lifecycle.customer_retention_cohorts, lifecycle_sql.CUSTOMER_RETENTION_COHORTS_SQL),
