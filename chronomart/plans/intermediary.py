@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.conform import band, ended_date, ended_flag, open_end_to_null
 from chronomart.functions.intervals import intersect_end, intersect_start
-from chronomart.operators.keys import surrogate_key
+from chronomart.operators.keys import first_seen_key, surrogate_key
 from chronomart.operators.temporal import (
-    flag_preferred,
     join_point_in_time,
     join_starts_within,
     latest_with_ties,
 )
+from chronomart.plans.staging import stg_domains_history, with_profile_texts
 from chronomart.session import cut_lineage
 
 
@@ -21,7 +21,7 @@ def _asc(*names: str):
     return [F.col(n).asc_nulls_last() for n in names]
 
 
-def int_customers_history(created: DataFrame, profiles: DataFrame) -> DataFrame:
+def int_customers_history(created: DataFrame, profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Customer versions with customer and version keys and lifecycle flags.
 
     Customers are numbered before the join with their profiles (by first start, creation time and
@@ -34,7 +34,15 @@ def int_customers_history(created: DataFrame, profiles: DataFrame) -> DataFrame:
     customers = surrogate_key(
         created, _asc("dw_valid_from", "customer_created_ts", "customer_id"), "customer_sk"
     ).select("customer_id", "customer_sk", "customer_created_ts")
-    versions = profiles.join(customers, "customer_id", "inner")
+    # Among the versions of one customer, those with a higher key come later in this order. They are few,
+    # and the join has brought them together, so that the flag moves no rows.
+    within = ["dw_valid_from", "address_country_code", "customer_plan", "customer_payment_type"]
+    latest_first = Window.partitionBy("customer_id").orderBy(
+        F.col("dw_valid_to").desc_nulls_last(), *[F.col(c).desc_nulls_first() for c in within]
+    )
+    versions = profiles.join(customers, "customer_id", "inner").withColumn(
+        "is_current", F.when(F.row_number().over(latest_first) == 1, 1).otherwise(0)
+    )
     keyed = surrogate_key(
         versions,
         _asc(
@@ -44,18 +52,11 @@ def int_customers_history(created: DataFrame, profiles: DataFrame) -> DataFrame:
             "dw_valid_to",
             "address_country_code",
             "customer_plan",
-            "raw_payment_type",
+            "customer_payment_type",
         ),
         "customer_history_sk",
     )
-    flagged = flag_preferred(
-        keyed,
-        ["customer_id"],
-        [F.col("dw_valid_to"), F.col("customer_history_sk")],
-        ["customer_history_sk"],
-        "is_current",
-    )
-    return flagged.select(
+    return with_profile_texts(keyed, countries).select(
         "customer_history_sk",
         "customer_sk",
         "customer_id",
@@ -190,54 +191,39 @@ def int_customers_domain_groups_bridge(history_bridge: DataFrame) -> DataFrame:
 
 
 def int_domains(
-    domains_history: DataFrame, group_keys: DataFrame, history_bridge: DataFrame
+    domain_rows: DataFrame, group_keys: DataFrame, history_bridge: DataFrame
 ) -> DataFrame:
     """Domain states with keys, package size and flags, attributed to an ownership link.
 
-    Each state joins every link of its group that is valid at the state's start and is clipped to
-    that link; a state without such a link keeps its own interval and no link key. The state with
-    the latest end of each domain is current (on each of its rows) and, when closed, deleted. The
-    flags read the state's own end, not the clipped one.
+    ``domain_rows`` are domain versions or the states collapsed from them. Each state joins every link
+    of its group that is valid at the state's start and is clipped to that link; a state without such a
+    link keeps its own interval and no link key. The state with the latest end of each domain is current
+    (on each of its rows) and, when closed, deleted. The flags read the state's own end, not the clipped
+    one.
     """
-    d = domains_history
+    domain_keys = first_seen_key(domain_rows, ["domain_id"], "dw_valid_from", "domain_sk").select("domain_id", "domain_sk")
+    # Rows are brought together by domain once; collapsing, flagging and the domain key need no other move.
+    d = stg_domains_history(domain_rows.repartition("domain_id"))
     count = F.col("full_subpage_count")
-    # One aggregate per domain gives both the first start (for the domain key) and the current
-    # state: latest end, then latest start, then smallest group, flag and count (NULLs last).
-    best = F.max(
-        F.struct(
-            F.col("dw_valid_to"),
-            F.col("dw_valid_from"),
-            -F.col("domain_group_id"),
-            -F.col("is_temp_domains"),
-            count.isNotNull(),
-            -count,
-            F.col("domain_group_id").alias("group_id"),
-            F.col("is_temp_domains").alias("temp"),
-            count.alias("subpages"),
-        )
-    )
-    per_domain = d.groupBy("domain_id").agg(
-        F.min("dw_valid_from").alias("first_seen"), best.alias("current_state")
+    # Latest end, then latest start, then smallest group, flag and count (NULLs last).
+    preference = F.struct(
+        "dw_valid_to", "dw_valid_from", -F.col("domain_group_id"), -F.col("is_temp_domains"), count.isNotNull(), -count
     )
-    domain_keys = surrogate_key(
-        per_domain, _asc("first_seen", "domain_id"), "domain_sk"
-    ).select("domain_id", "domain_sk", "current_state")
-    groups = group_keys.select("domain_group_id", "domain_group_sk")
-    keyed = d.join(domain_keys, "domain_id").join(groups, "domain_group_id", "left")
-    state = F.col("current_state")
     is_current = (
-        (F.col("domain_group_id") == state["group_id"])
-        & (F.col("is_temp_domains") == state["temp"])
-        & count.eqNullSafe(state["subpages"])
+        (preference == F.max(preference).over(Window.partitionBy("domain_id")))
+        & F.col("domain_group_id").isNotNull()
+        & F.col("is_temp_domains").isNotNull()
     )
-    flagged = keyed.select(
+    groups = group_keys.select("domain_group_id", "domain_group_sk")
+    keyed = d.withColumn("is_current", F.when(is_current, 1).otherwise(0)).join(domain_keys, "domain_id")
+    flagged = keyed.join(groups, "domain_group_id", "left").select(
         "domain_id",
         "domain_group_id",
         "is_temp_domains",
         "full_subpage_count",
         "domain_sk",
         "domain_group_sk",
-        F.when(is_current, 1).otherwise(0).alias("is_current"),
+        "is_current",
         F.col("dw_valid_from").alias("d_from"),
         F.col("dw_valid_to").alias("d_to"),
     )
@@ -257,8 +243,6 @@ def int_domains(
         "domain_group_id",
         "is_temp_domains",
         "is_current",
-        ended_flag("is_current", "d_to").alias("is_deleted"),
-        band("full_subpage_count").alias("domain_package_size"),
         "full_subpage_count",
         ended_date("is_current", "d_to").alias("domain_deleted_dt"),
         intersect_start(F.col("d_from"), F.col("b_from")).alias("dw_valid_from"),
@@ -286,8 +270,8 @@ def int_domains(
         "domain_group_id",
         "is_temp_domains",
         "is_current",
-        "is_deleted",
-        "domain_package_size",
+        F.when(F.col("domain_deleted_dt").isNotNull(), 1).otherwise(0).alias("is_deleted"),
+        band("full_subpage_count").alias("domain_package_size"),
         "full_subpage_count",
         "domain_deleted_dt",
         "dw_valid_from",

@@ -23,8 +23,8 @@ def stg_customers_created(membership: DataFrame) -> DataFrame:
 
 
 def stg_customer_profiles_history(profile: DataFrame, countries: DataFrame) -> DataFrame:
-    """Customer profile states over time (see ``profile_states``)."""
-    return profile_states(profile, countries).select(*PROFILE_COLUMNS)
+    """Customer profile states over time (see ``profile_states``), with countries named and payment types filled."""
+    return with_profile_texts(profile_states(profile), countries).select(*PROFILE_COLUMNS)
 
 
 PROFILE_COLUMNS = [
@@ -37,16 +37,12 @@ PROFILE_COLUMNS = [
 ]
 
 
-def profile_states(profile: DataFrame, countries: DataFrame) -> DataFrame:
-    """Customer profile states over time, keeping the raw code and payment type.
+def profile_states(profile: DataFrame) -> DataFrame:
+    """Customer profile states over time, with the raw code and payment type.
 
     The plan is conformed first (all free-plan spellings become one name), then each distinct
     (customer, raw country code, plan, raw payment type) state is collapsed to its earliest start
-    and latest end, then the country is named (exact code match, else ``Unknown``) and a missing
-    payment type is filled (``N/A`` on the free plan, else ``Unknown``). Naming after the collapse
-    keeps codes that share a name (or are unmapped) as separate states. The raw code and payment
-    type stay as ``address_country_code`` and ``raw_payment_type``: with the customer and plan
-    they identify a state, which gives version numbering a total order.
+    and latest end. These four identify a state, which gives version numbering a total order.
     """
     conformed = profile.select(
         F.col("user_id").alias("customer_id"),
@@ -56,11 +52,20 @@ def profile_states(profile: DataFrame, countries: DataFrame) -> DataFrame:
         "dw_valid_from",
         "dw_valid_to",
     )
-    collapsed = collapse_history(
+    return collapse_history(
         conformed,
         ["customer_id"],
         ["address_country_code", "customer_plan", "customer_payment_type"],
     )
+
+
+def with_profile_texts(states: DataFrame, countries: DataFrame) -> DataFrame:
+    """Replace the raw code and payment type of ``profile_states`` by a country name and a filled payment type.
+
+    The country is named by exact code match, else ``Unknown``; a missing payment type is ``N/A`` on the
+    free plan, else ``Unknown``. Naming after the collapse keeps codes that share a name (or are unmapped)
+    as separate states. Rows stay where they are, so this is best done after they have been numbered.
+    """
     # The country list is a fixed ISO table of a few hundred rows: safe to broadcast.
     names = F.broadcast(
         countries.select(
@@ -68,22 +73,16 @@ def profile_states(profile: DataFrame, countries: DataFrame) -> DataFrame:
             F.col("country_name").alias("__name"),
         )
     )
-    named = collapsed.join(names, collapsed["address_country_code"] == names["__code"], "left")
+    named = states.join(names, states["address_country_code"] == names["__code"], "left")
     payment = impute_by_rule(
         "customer_payment_type",
         [(F.col("customer_plan") == F.lit(FREE_PLAN), NOT_APPLICABLE)],
         UNKNOWN,
     )
-    return named.select(
-        "customer_id",
-        F.coalesce(F.col("__name"), F.lit(UNKNOWN)).alias("customer_country_name"),
-        "customer_plan",
-        payment.alias("customer_payment_type"),
-        "dw_valid_from",
-        "dw_valid_to",
-        "address_country_code",
-        F.col("customer_payment_type").alias("raw_payment_type"),
-    )
+    return named.withColumns({
+        "customer_country_name": F.coalesce(F.col("__name"), F.lit(UNKNOWN)),
+        "customer_payment_type": payment,
+    }).drop("address_country_code", "__code", "__name")
 
 
 def stg_customers_domain_groups_bridge(domain_group: DataFrame) -> DataFrame:

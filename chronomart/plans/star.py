@@ -44,10 +44,10 @@ OUTPUTS: list[tuple[str, str]] = [
     ("snapshot_metrics_last_24m", "view"),
 ]
 
-# Intermediate results that several models read; they are materialised once. Models that end in
-# a surrogate key (group keys, the history bridge, the domain states) are not listed: the key
-# operator already stores their rows, and what follows it is a narrow join with a broadcast.
-STAGES = ("stg_domains_history", "int_customers_history")
+# Intermediate results that are materialised once because several models read them. Models that end in
+# a surrogate key (customer versions, group keys, the history bridge, the domain states) need not be listed:
+# the key operator already stores their rows, and what follows it is a narrow join with a broadcast.
+STAGES: tuple[str, ...] = ()
 
 
 def checkpointing(name: str, df: DataFrame) -> DataFrame:
@@ -115,14 +115,15 @@ class StarSchema:
     def stg_customer_profiles_history(self) -> DataFrame:
         return self._model(
             "stg_customer_profiles_history",
-            lambda: self.profile_states.select(*staging.PROFILE_COLUMNS),
+            lambda: staging.with_profile_texts(self.profile_states, self.dim_countries).select(*staging.PROFILE_COLUMNS),
         )
 
     @property
     def profile_states(self) -> DataFrame:
         return self._model(
             "profile_states",
-            lambda: staging.profile_states(self.sources.profile, self.dim_countries),
+            # Placed by customer, as their versions are joined by it next.
+            lambda: staging.profile_states(self.sources.profile.repartition("user_id")),
         )
 
     @property
@@ -143,18 +144,24 @@ class StarSchema:
     def domain_group_keys(self) -> DataFrame:
         return self._model(
             "domain_group_keys",
-            lambda: intermediary.domain_group_keys(
-                staging.domain_group_spans(self.stg_domains_history)
-            ),
+            lambda: intermediary.domain_group_keys(staging.domain_group_spans(self._domain_rows)),
         )
 
+    @property
+    def _domain_rows(self) -> DataFrame:
+        """Rows with the first start and last end of every domain state: the states, if a build has stored them.
+
+        Otherwise the source rows, as collapsing them for each model that reads them would move them each time.
+        """
+        return self._memo.get("stg_domains_history", self.sources.domain_versions)
+
     # intermediary
     @property
     def int_customers_history(self) -> DataFrame:
         return self._model(
             "int_customers_history",
             lambda: intermediary.int_customers_history(
-                self.stg_customers_created, self.profile_states
+                self.stg_customers_created, self.profile_states, self.dim_countries
             ),
         )
 
@@ -189,7 +196,7 @@ class StarSchema:
         return self._model(
             "int_domains",
             lambda: intermediary.int_domains(
-                self.stg_domains_history,
+                self._domain_rows,
                 self.domain_group_keys,
                 self.int_customers_domain_groups_history_bridge,
             ),

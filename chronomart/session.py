@@ -106,7 +106,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     steps = _STEPS.get()
     if steps is not None:
         steps.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

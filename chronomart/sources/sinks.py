@@ -165,7 +165,7 @@ class TableStore:
         """Write ``df`` as the new current version of ``name``; return the version folder."""
         token = _sortable_token()
         version = f"v-{token}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name)}/{version}")

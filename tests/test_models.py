@@ -86,3 +86,18 @@ def test_official_country_names(spark):
     assert len(names) == 249
     assert names["CD"] == ("Congo (the Democratic Republic of the)", "Democratic Republic of the Congo")
     assert names["VN"] == ("Viet Nam", "Vietnam") and names["TR"] == ("Türkiye", "Türkiye")
+
+
+def test_domain_states_are_not_stored_apart_from_their_numbered_rows(spark, odd_dir):
+    from chronomart.plans.star import StarSchema
+    from chronomart.sources.reader import read_sources
+
+    stored = []
+
+    def materialize(name, df):
+        stored.append(name)
+        return df
+
+    star = StarSchema(spark, read_sources(spark, odd_dir), materialize=materialize)
+    assert star.int_domains.groupBy("domain_id", "is_current").count().count() > 0
+    assert stored == []
