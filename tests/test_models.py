@@ -89,9 +89,6 @@ def test_official_country_names(spark):
 
 
 def test_domain_states_are_not_stored_apart_from_their_numbered_rows(spark, odd_dir):
-    from chronomart.plans.star import StarSchema
-    from chronomart.sources.reader import read_sources
-
     stored = []
 
     def materialize(name, df):
