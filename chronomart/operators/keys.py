@@ -26,6 +26,7 @@ _PART = "__sk_part"
 _LOCAL = "__sk_local"
 _COUNT = "__sk_count"
 _OFFSET = "__sk_offset"
+_LEAD = "__sk_lead"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -71,6 +72,30 @@ def surrogate_key(
     )
 
 
+def number_ranges(df: DataFrame, position: str, lead: str, name: str) -> DataFrame:
+    """Add ``name`` = 1..N in the order of ``lead`` (NULLs last), then of ``position``.
+
+    ``position`` was given by ``monotonically_increasing_id`` to rows sorted by ``lead`` first within each
+    partition; rows of one position count once. So rows can stay in partitions made for another column, such
+    as ranges of an id, and are still numbered by date. The broadcast table has one row per partition and value
+    of ``lead``, which must therefore have few values, as dates do.
+    """
+    part = F.shiftright(F.col(position), _LOCAL_BITS)
+    # The rows of one partition and value lie side by side.
+    runs = df.groupBy(part.alias(_PART), F.col(lead).alias(_LEAD)).agg(
+        F.min(position).alias(_POS), (F.max(position) - F.min(position) + 1).alias(_COUNT)
+    )
+    before = F.sum(_COUNT).over(
+        Window.orderBy(F.col(_LEAD).asc_nulls_last(), _PART).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = runs.select(_PART, _LEAD, (F.coalesce(before, F.lit(0)) - F.col(_POS) + 1).alias(_OFFSET))
+    return (
+        df.join(F.broadcast(offsets), (part == F.col(_PART)) & F.col(lead).eqNullSafe(F.col(_LEAD)))
+        .withColumn(name, F.col(position) + F.col(_OFFSET))
+        .drop(_PART, _LEAD, _OFFSET)
+    )
+
+
 def first_seen_key(
     df: DataFrame,
     keys: Sequence[str],

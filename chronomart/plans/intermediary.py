@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.functions.conform import band, ended_date, ended_flag, open_end_to_null
+from chronomart.functions.conform import band, ended_date, ended_flag, flag, open_end_to_null
 from chronomart.functions.intervals import intersect_end, intersect_start
-from chronomart.operators.keys import first_seen_key, surrogate_key
+from chronomart.operators.keys import number_ranges, surrogate_key
 from chronomart.operators.temporal import (
+    collapse_history,
     join_point_in_time,
     join_starts_within,
     latest_with_ties,
 )
-from chronomart.plans.staging import stg_domains_history, with_profile_texts
+from chronomart.plans.staging import with_profile_texts
 from chronomart.session import cut_lineage
 
 
@@ -190,8 +191,12 @@ def int_customers_domain_groups_bridge(history_bridge: DataFrame) -> DataFrame:
     )
 
 
+# Rows of a domain group that are kept together; larger groups are dealt out by domain.
+_GROUP_ROWS = 1_000_000
+
+
 def int_domains(
-    domain_rows: DataFrame, group_keys: DataFrame, history_bridge: DataFrame
+    domain_rows: DataFrame, group_keys: DataFrame, history_bridge: DataFrame, group_rows: int = _GROUP_ROWS
 ) -> DataFrame:
     """Domain states with keys, package size and flags, attributed to an ownership link.
 
@@ -200,66 +205,95 @@ def int_domains(
     link keeps its own interval and no link key. The state with the latest end of each domain is current
     (on each of its rows) and, when closed, deleted. The flags read the state's own end, not the clipped
     one.
+
+    Rows are moved twice. By group, they are collapsed and joined with the group and its links; groups of more
+    than ``group_rows`` rows are dealt out by domain. By ranges of domains, they are flagged, and domains and
+    rows are numbered.
     """
-    domain_keys = first_seen_key(domain_rows, ["domain_id"], "dw_valid_from", "domain_sk").select("domain_id", "domain_sk")
-    # Rows are brought together by domain once; collapsing, flagging and the domain key need no other move.
-    d = stg_domains_history(domain_rows.repartition("domain_id"))
-    count = F.col("full_subpage_count")
-    # Latest end, then latest start, then smallest group, flag and count (NULLs last).
-    preference = F.struct(
-        "dw_valid_to", "dw_valid_from", -F.col("domain_group_id"), -F.col("is_temp_domains"), count.isNotNull(), -count
+    large = cut_lineage(
+        domain_rows.groupBy("domain_group_id").count().where(F.col("count") > group_rows)
+        .select("domain_group_id", F.ceil(F.col("count") / group_rows).alias("__parts"))
     )
-    is_current = (
-        (preference == F.max(preference).over(Window.partitionBy("domain_id")))
-        & F.col("domain_group_id").isNotNull()
-        & F.col("is_temp_domains").isNotNull()
+
+    def with_part(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.join(F.broadcast(large), "domain_group_id", "left").withColumn("__part", part).drop("__parts")
+
+    one_part = F.coalesce(F.pmod(F.xxhash64("domain_id"), F.col("__parts")), F.lit(0))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("__parts"), F.lit(1)) - 1))
+    d = collapse_history(
+        with_part(domain_rows, one_part).repartition("domain_group_id", "__part"),
+        ["domain_id"],
+        ["domain_group_id", "__part", "is_temp_domains", "full_subpage_count"],
     )
-    groups = group_keys.select("domain_group_id", "domain_group_sk")
-    keyed = d.withColumn("is_current", F.when(is_current, 1).otherwise(0)).join(domain_keys, "domain_id")
-    flagged = keyed.join(groups, "domain_group_id", "left").select(
+    groups = with_part(group_keys.select("domain_group_id", "domain_group_sk"), every_part)
+    keyed = d.join(groups, ["domain_group_id", "__part"], "left").withColumnsRenamed(
+        {"dw_valid_from": "d_from", "dw_valid_to": "d_to"}
+    )
+    b = with_part(
+        history_bridge.select("domain_group_id", "domain_group_history_sk", "dw_valid_from", "dw_valid_to"), every_part
+    ).toDF("b_group_id", "domain_group_history_sk", "b_from", "b_to", "b_part")
+    attributed = join_point_in_time(
+        keyed, b, [("domain_group_id", "b_group_id"), ("__part", "b_part")], keyed["d_from"], b["b_from"], b["b_to"]
+    ).select(
         "domain_id",
         "domain_group_id",
+        "domain_group_sk",
+        "domain_group_history_sk",
         "is_temp_domains",
         "full_subpage_count",
-        "domain_sk",
-        "domain_group_sk",
-        "is_current",
-        F.col("dw_valid_from").alias("d_from"),
-        F.col("dw_valid_to").alias("d_to"),
+        # The state's own start, as a link valid then has started before.
+        intersect_start(F.col("d_from"), F.col("b_from")).alias("dw_valid_from"),
+        intersect_end(F.col("d_to"), F.col("b_to")).alias("dw_valid_to"),
+        "d_to",
     )
-    b = history_bridge.select(
-        F.col("domain_group_id").alias("b_group_id"),
+
+    def preference(s: Column) -> Column:
+        """Latest end, then latest start, then smallest group, flag and count (NULLs last)."""
+        count = s["full_subpage_count"]
+        keys = [s["d_to"], s["dw_valid_from"], -s["domain_group_id"], -s["is_temp_domains"], count.isNotNull(), -count]
+        return F.struct(*[k.alias(f"k{n}") for n, k in enumerate(keys)])
+
+    state = F.struct(
+        "domain_group_id",
+        "domain_group_sk",
         "domain_group_history_sk",
-        F.col("dw_valid_from").alias("b_from"),
-        F.col("dw_valid_to").alias("b_to"),
+        "is_temp_domains",
+        "full_subpage_count",
+        "dw_valid_from",
+        "dw_valid_to",
+        "d_to",
     )
-    attributed = join_point_in_time(
-        flagged, b, [("domain_group_id", "b_group_id")], flagged["d_from"], b["b_from"], b["b_to"]
-    ).select(
-        "domain_group_history_sk",
-        "domain_sk",
-        "domain_group_sk",
+    domains = (
+        attributed.repartitionByRange("domain_id")
+        .groupBy("domain_id").agg(F.collect_list(state).alias("states"))
+        .withColumn("first_seen", F.array_min("states.dw_valid_from"))
+        .withColumn("latest", F.array_max(F.transform("states", preference)))
+        .sortWithinPartitions(*_asc("first_seen", "domain_id"))
+        .withColumn("__domain", F.monotonically_increasing_id())
+    )
+    is_current = (
+        (preference(F.col("state")) == F.col("latest"))
+        & F.col("state.domain_group_id").isNotNull()
+        & F.col("state.is_temp_domains").isNotNull()
+    )
+    rows = (
+        domains.withColumn("state", F.explode("states"))
+        .select("domain_id", "first_seen", "__domain", flag(is_current).alias("is_current"), "state.*")
+        .withColumn("domain_deleted_dt", ended_date("is_current", "d_to"))
+        .drop("d_to")
+    )
+    order = [
+        "dw_valid_from",
         "domain_id",
+        "dw_valid_to",
         "domain_group_id",
         "is_temp_domains",
-        "is_current",
         "full_subpage_count",
-        ended_date("is_current", "d_to").alias("domain_deleted_dt"),
-        intersect_start(F.col("d_from"), F.col("b_from")).alias("dw_valid_from"),
-        intersect_end(F.col("d_to"), F.col("b_to")).alias("dw_valid_to"),
-    )
-    numbered = surrogate_key(
-        attributed,
-        _asc(
-            "dw_valid_from",
-            "domain_id",
-            "dw_valid_to",
-            "domain_group_id",
-            "is_temp_domains",
-            "full_subpage_count",
-            "domain_group_history_sk",
-        ),
-        "domain_history_sk",
+        "domain_group_history_sk",
+    ]
+    positioned = cut_lineage(rows.sortWithinPartitions(*_asc(*order)).withColumn("__row", F.monotonically_increasing_id()))
+    numbered = number_ranges(
+        number_ranges(positioned, "__domain", "first_seen", "domain_sk"), "__row", "dw_valid_from", "domain_history_sk"
     )
     return numbered.select(
         "domain_history_sk",

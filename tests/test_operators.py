@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.conform import band, conform_plan
-from chronomart.operators.keys import surrogate_key
+from chronomart.operators.keys import number_ranges, surrogate_key
 from chronomart.operators.profiling import runs
 from chronomart.operators.sequence import RANGE, in_order, with_neighbours
 from chronomart.operators.temporal import collapse_history
+from chronomart.plans.intermediary import int_domains
+from chronomart.plans.star import StarSchema
+from tests.fixtures import GOLDEN, OPEN, d, make_sources
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
@@ -166,3 +171,24 @@ def test_marked_months_are_those_the_fact_covers(spark):
     marked = mark_live_months(facts, F.lit(ends[0]), F.col("starts_at"), F.col("ends_at"), months)
     got = marked.select("starts_at", "ends_at", F.array(*[live_at(n) for n in range(months + 1)])).collect()
     assert {(a, b): live for a, b, live in got} == {(a, b): [a <= end <= b for end in ends] for a, b in spans}
+
+
+def test_number_ranges_numbers_by_date_without_moving_rows(spark):
+    """Rows stay in ranges of ids and are numbered by date all the same, dates that are NULL last."""
+    rows = [(i, None if i % 11 == 0 else dt.date(2023, 1, 1 + i * 7 % 5)) for i in range(200)]
+    placed = (
+        spark.createDataFrame(rows, "id long, day date").repartitionByRange(7, "id")
+        .sortWithinPartitions(F.col("day").asc_nulls_last(), "id").withColumn("p", F.monotonically_increasing_id())
+    )
+    got = [(r.id, r.day) for r in sorted(number_ranges(placed, "p", "day", "k").collect(), key=lambda r: r.k)]
+    assert got == sorted(rows, key=lambda r: (r[1] is None, r[1] or dt.date.max, r[0]))
+    assert sorted(r.k for r in number_ranges(placed, "p", "day", "k").collect()) == list(range(1, 201))
+
+
+def test_domain_states_of_a_large_group_are_dealt_out(spark):
+    """A group with more rows than may lie together gives the same states, keys and links."""
+    many = [(1000 + i % 40, 10, i % 2, 100 * i, d(1 + i % 12, 1 + i % 28), OPEN) for i in range(120)]
+    star = StarSchema(spark, make_sources(spark, **GOLDEN | {"domain_versions": [*GOLDEN["domain_versions"], *many]}))
+    inputs = star.sources.domain_versions, star.domain_group_keys, star.int_customers_domain_groups_history_bridge
+    together, dealt = int_domains(*inputs), int_domains(*inputs, group_rows=9)
+    assert together.count() > len(many) and dealt.exceptAll(together).isEmpty() and together.exceptAll(dealt).isEmpty()
