@@ -210,3 +210,19 @@ def test_cube_repeats_finished_rows_and_not_facts(spark, monkeypatch):
     star = StarSchema(spark, make_sources(spark, **GOLDEN))
     assert star.cube_customers_snapshots_last_24m.count() > 0
     assert len(repeated) == 1 and "domain_sk" not in repeated[0].columns
+
+
+def test_cube_counts_a_domain_once_and_adds_all_its_figures(spark, monkeypatch):
+    from chronomart.plans import mart
+
+    # Two states of domain 100 are live at the end of March: one domain, both counts.
+    changed = make_sources(
+        spark, membership=[(1, None, d(1, 1), OPEN)], profile=[(1, "DE", "Premium", "Card", d(1, 1), OPEN)],
+        domain_group=[(10, 1, d(1, 1), OPEN)],
+        domain_versions=[(100, 10, 0, 10, d(2, 1), d(3, 31)), (100, 10, 0, 20, d(3, 31), d(5, 2))],
+    )
+    monkeypatch.setattr(mart, "_BLOCK_BITS", 0)
+    cube = StarSchema(spark, changed).cube_customers_snapshots_last_24m
+    assert rows(cube, "snapshot_sk", "snapshot_dt", "unique_domains_count", "full_subpage_total_count") == [
+        (1, d(2, 28), 1, 10), (2, d(3, 31), 1, 30), (3, d(4, 30), 1, 20),
+    ]
