@@ -5,11 +5,14 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from chronomart.plans import build as B
+from chronomart.plans import models
 from chronomart.plans.star import OUTPUTS
+from chronomart.session import checkpoint_root
 from chronomart.sources.reader import read_sources
 from chronomart.sources.sinks import TableStore
 
@@ -208,3 +211,20 @@ def test_build_on_odd_rows_matches_sql(spark, odd_dir, duck_odd, tmp_path):
     cube = TableStore(spark, root).read("cube_customers_snapshots_last_24m")
     assert dict(cube.dtypes)["snapshot_dt"] == "date"
     assert_same_rows(cube, duck_odd, models_sql.SNAPSHOT_CUBE_SQL)
+
+
+def _stored_steps(spark) -> set[str]:
+    return {str(p) for p in Path(checkpoint_root(spark)).glob("chronomart-*/*")}
+
+
+def test_a_build_and_a_table_job_leave_no_steps_behind(spark, tiny_dir, tmp_path):
+    before = _stored_steps(spark)
+    B.full_build(spark, tiny_dir, root=str(tmp_path / "mart"))
+    B.write_mart_table(spark, tiny_dir, "dim_customers_history", root=str(tmp_path / "mart"))
+    assert _stored_steps(spark) == before
+
+
+def test_monthly_metrics_leave_only_their_result_behind(spark, tiny_dir):
+    before = _stored_steps(spark)
+    metrics = models.snapshot_metrics_last_24m(spark, tiny_dir)
+    assert len(_stored_steps(spark) - before) == 1 and metrics.count() > 0
